@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelcast.config import RAW_COLUMNS
 from funnelcast.functions.exprs import month_label, week_label
@@ -25,6 +26,15 @@ NORMALISED = ("event_type", "device", "source")
 
 STAGED_COLUMNS = RAW_COLUMNS + ("event_date", "event_week", "event_month")
 
+STAGED_SCHEMA = T.StructType(
+    [T.StructField(c, T.TimestampNTZType() if c == "created_at" else T.StringType(), True) for c in RAW_COLUMNS]
+    + [
+        T.StructField("event_date", T.DateType(), True),
+        T.StructField("event_week", T.StringType(), True),
+        T.StructField("event_month", T.StringType(), True),
+    ]
+)
+
 
 def parse_event_time(text: Column) -> Column:
     """Parse event time text to a UTC ``timestamp_ntz`` with whole seconds.

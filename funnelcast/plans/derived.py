@@ -27,6 +27,10 @@ class Derived:
     def from_raw(cls, raw: DataFrame, cfg: Config = DEFAULT) -> "Derived":
         return cls(staging.stage_events(raw), cfg)
 
+    def with_stored(self, stored: dict[str, DataFrame]) -> "Derived":
+        """The same derived tables, with the given ones replaced by stored copies."""
+        return Derived(self.stg_events, self.cfg, {**self._overrides, **stored})
+
     def _get(self, name: str, build):
         if name in self._overrides:
             return self._overrides[name]

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from funnelcast.config import DEFAULT
 from funnelcast.functions.exprs import week_label
 from funnelcast.operators import churn, cohorts, funnel, kpis, ltv, staging, users
+from funnelcast.plans import rebuild, reports
 from funnelcast.plans.derived import Derived
+from funnelcast.session import fresh_dir
 from funnelcast.sources import marts
 from funnelcast.sources.tables import read_raw_events, read_table
 
@@ -244,3 +246,39 @@ def retention_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_history(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most recent load runs by run id."""
     return marts.run_history(read_table(spark, tables_dir, "run_log"), n)
+
+
+# Page jobs -------------------------------------------------------------------
+
+
+def funnel_report(spark: SparkSession, tables_dir: str, device: str | None = None, source: str | None = None) -> DataFrame:
+    return reports.funnel_report(derived(spark, tables_dir), device, source)
+
+
+def cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cohort_report(derived(spark, tables_dir))
+
+
+def ghosting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ghosting_report(derived(spark, tables_dir))
+
+
+def ltv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ltv_report(derived(spark, tables_dir))
+
+
+def overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.overview_report(derived(spark, tables_dir))
+
+
+# Loading ---------------------------------------------------------------------
+
+
+def load_raw_events(spark: SparkSession, tables_dir: str, raw_table_path: str | None = None) -> DataFrame:
+    """Parse the landed CSV export lines of ``tables_dir`` into a raw event table.
+
+    Without ``raw_table_path`` the table is written to a fresh folder under
+    the session's shared checkpoint folder.
+    """
+    path = raw_table_path or f"{fresh_dir(spark, 'load')}/raw_events"
+    return rebuild.load_raw_events(spark, read_table(spark, tables_dir, "event_csv_lines"), path)

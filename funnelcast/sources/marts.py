@@ -14,11 +14,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.operators.staging import STAGED_SCHEMA
 from funnelcast.sources.tables import RUN_LOG_SCHEMA
 
 # Tables stored with a partition column.
 PARTITIONS = {"stg_events": ("event_month",)}
 
+# Declared schemas of stored tables whose partition values must not be type-inferred.
+SCHEMAS = {"stg_events": STAGED_SCHEMA}
+
 
 class MartNotBuilt(LookupError):
     """Raised when a stored table is read before any build has written it."""
@@ -51,9 +55,11 @@ def read_mart(spark: SparkSession, dest: str, name: str, view: bool = True) -> D
     Raises :class:`MartNotBuilt` when the table has not been written yet.
     """
     path = mart_path(dest, name)
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    # A batch write leaves _SUCCESS; a streaming file sink keeps _spark_metadata.
+    if not (_exists(spark, f"{path}/_SUCCESS") or _exists(spark, f"{path}/_spark_metadata")):
         raise MartNotBuilt(f"table {name!r} has not been built in {dest}")
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(path)
     if view:
         df.createOrReplaceTempView(name)
     return df
