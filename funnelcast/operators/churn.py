@@ -45,38 +45,36 @@ def churn_uplift(matrix: DataFrame) -> DataFrame:
     )
 
 
-def churn_pathway(users: DataFrame, matrix: DataFrame) -> DataFrame:
+def churn_pathway(users: DataFrame, cfg: UserConfig = UserConfig()) -> DataFrame:
     """Six weighted edges: applicants to ghosted or not, then to churned or retained.
 
-    Churn counts only eligible users (from the matrix), so young applicants
-    count as retained; flows balance at every node.
+    Churn counts only eligible users (the cells of the ghosting-churn
+    matrix), so young applicants count as retained; flows balance at every
+    node.  All six weights come from one aggregate over the users.
     """
+    applied = F.col("did_apply") == 1
+    ghosted = F.col("is_ghosted") == 1
+    churned_eligible = applied & (F.col("days_since_signup") >= F.lit(cfg.min_tenure_days)) & (F.col("is_churned") == 1)
     totals = users.agg(
-        F.count_if(F.col("is_ghosted") == 1).alias("ghosted"),
-        F.count_if(F.col("did_apply") == 1).alias("applicants"),
+        F.count_if(ghosted).alias("ghosted"),
+        F.count_if(applied & ~ghosted).alias("answered"),
+        F.count_if(churned_eligible & ghosted).alias("cg"),
+        F.count_if(churned_eligible & ~ghosted).alias("cn"),
     )
 
-    def cell(g: int):
-        return matrix.agg(
-            F.coalesce(F.sum(F.when((F.col("is_ghosted") == g) & (F.col("is_churned") == 1), F.col("user_count"))), F.lit(0))
-        ).scalar()
-
-    cg, cn = cell(1), cell(0)
-    ghosted = F.col("ghosted")
-    answered = F.col("applicants") - F.col("ghosted")
-
     def edge(src: str, dst: str, users_col):
         return F.struct(F.lit(src).alias("source"), F.lit(dst).alias("target"), users_col.cast("long").alias("users"))
 
+    g, a, cg, cn = F.col("ghosted"), F.col("answered"), F.col("cg"), F.col("cn")
     return totals.select(
         F.inline(
             F.array(
-                edge("all_applicants", "ghosted", ghosted),
-                edge("all_applicants", "not_ghosted", answered),
+                edge("all_applicants", "ghosted", g),
+                edge("all_applicants", "not_ghosted", a),
                 edge("ghosted", "churned_after_ghosting", cg),
-                edge("ghosted", "retained_after_ghosting", ghosted - cg),
+                edge("ghosted", "retained_after_ghosting", g - cg),
                 edge("not_ghosted", "churned_not_ghosted", cn),
-                edge("not_ghosted", "retained_not_ghosted", answered - cn),
+                edge("not_ghosted", "retained_not_ghosted", a - cn),
             )
         )
     )

@@ -337,11 +337,17 @@ def dropout_breakdown(profiles: DataFrame, dims: Sequence[str] = DIMENSIONS) ->
 def funnel_by_dimension(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """The filtered funnel for every device choice crossed with every source choice.
 
-    One ``cube`` over the per-user strict flags gives every combination that
-    has users; the choice grid (each non-NULL value plus "absent") is expanded
-    from the two short value lists, whose size is checked, and joined to it so
-    that choices without users still show six rows with NULL counts.
+    One ``cube`` over the per-user strict flags gives the counts of every
+    combination that has users, and also lists every device and source value
+    (its single-dimension cells).  The choice grid, each value plus "absent"
+    on both sides, is the product of those two lists; their sizes are checked
+    first, so the product is bounded by ``(MAX_FILTER_CHOICES + 1) ** 2``
+    rows however many users there are.  Choices without users keep six rows
+    with NULL counts.
     """
+    sizes = base.agg(F.count_distinct("device"), F.count_distinct("source")).first()
+    if max(sizes) > MAX_FILTER_CHOICES:
+        raise ValueError(f"{max(sizes)} distinct filter values, more than a filter can offer")
     strict = strict_from_base(base, steps, keep=("device", "source"))
     n = len(steps)
     cubed = strict.cube("device", "source").agg(
@@ -351,26 +357,16 @@ def funnel_by_dimension(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
     )
     # A NULL attribute is not a choice: drop cube cells grouped on a NULL value.
     cells = cubed.where(~((F.col("gd") == 0) & F.col("device").isNull()) & ~((F.col("gs") == 0) & F.col("source").isNull()))
-    cells = cells.select(
-        F.when(F.col("gd") == 0, F.col("device")).alias("device_filter"),
-        F.when(F.col("gs") == 0, F.col("source")).alias("source_filter"),
+    absent = base.sparkSession.range(1).select(F.lit(None).cast("string").alias("v"))
+    devices = cells.where((F.col("gd") == 0) & (F.col("gs") == 1)).select(F.col("device").alias("v")).unionByName(absent)
+    sources = cells.where((F.col("gd") == 1) & (F.col("gs") == 0)).select(F.col("source").alias("v")).unionByName(absent)
+    grid = devices.select(F.col("v").alias("device_filter")).crossJoin(F.broadcast(sources.select(F.col("v").alias("source_filter"))))
+    counts = cells.select(
+        F.when(F.col("gd") == 0, F.col("device")).alias("d"),
+        F.when(F.col("gs") == 0, F.col("source")).alias("s"),
         *[F.col(f"c{k}") for k in range(1, n + 1)],
     )
-    choices = {}
-    for d in ("device", "source"):
-        values = base.where(F.col(d).isNotNull()).select(d).distinct()
-        count = values.count()
-        if count > MAX_FILTER_CHOICES:
-            raise ValueError(f"{d} has {count} distinct values, more than a filter can offer")
-        choices[d] = values.agg(F.collect_list(d)).scalar()
-    grid = (
-        base.sparkSession.range(1)
-        .select(F.explode(F.concat(F.array(F.lit(None).cast("string")), choices["device"])).alias("device_filter"))
-        .select("device_filter", F.explode(F.concat(F.array(F.lit(None).cast("string")), choices["source"])).alias("source_filter"))
-    )
     joined = grid.join(
-        cells,
-        grid.device_filter.eqNullSafe(cells.device_filter) & grid.source_filter.eqNullSafe(cells.source_filter),
-        "left",
-    ).select(grid.device_filter, grid.source_filter, *[cells[f"c{k}"].alias(f"s{k}") for k in range(1, n + 1)])
+        counts, grid.device_filter.eqNullSafe(counts.d) & grid.source_filter.eqNullSafe(counts.s), "left"
+    ).select("device_filter", "source_filter", *[F.col(f"c{k}").alias(f"s{k}") for k in range(1, n + 1)])
     return expand_steps(joined, ("device_filter", "source_filter"), steps, prefix="s")

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.config import TIERS, HealthConfig, UserConfig
+from funnelcast.config import TIERS, HealthConfig, LtvConfig, UserConfig
 from funnelcast.functions.exprs import band, flag, idiv, mean_of_rounded, pct, round_ratio, scaled
+from funnelcast.operators.ltv import ltv_value
 
 
 def kpi_summary(users: DataFrame, cfg: UserConfig = UserConfig()) -> DataFrame:
@@ -162,8 +163,8 @@ def north_star_headline(weekly: DataFrame) -> DataFrame:
     ).where(F.col("_n") > 0).drop("_n")
 
 
-def aarrr_summary(users: DataFrame, ltv: DataFrame, cfg: UserConfig = UserConfig()) -> DataFrame:
-    """Acquisition, activation, retention, referral and revenue in five rows."""
+def aarrr_summary(users: DataFrame, cfg: UserConfig = UserConfig(), ltv_cfg: LtvConfig = LtvConfig()) -> DataFrame:
+    """Acquisition, activation, retention, referral and revenue in five rows, from one aggregate."""
     u = users.agg(
         F.count(F.lit(1)).alias("acq"),
         F.count_if(F.col("is_activated") == 1).alias("act"),
@@ -172,13 +173,12 @@ def aarrr_summary(users: DataFrame, ltv: DataFrame, cfg: UserConfig = UserConfig
             & (F.col("days_since_active") <= F.lit(cfg.retained_max_idle_days))
         ).alias("ret"),
         F.count_if(F.col("source") == F.lit("referral")).alias("ref"),
+        F.coalesce(F.sum(ltv_value(ltv_cfg).cast("long")), F.lit(0)).alias("rev"),
     )
-    revenue = ltv.agg(F.round(F.coalesce(F.sum("estimated_ltv_usd"), F.lit(0.0)), 0).alias("rev"))
 
     def row(metric: str, value: Column, description: str) -> Column:
         return F.struct(F.lit(metric).alias("metric"), value.cast("double").alias("value"), F.lit(description).alias("description"))
 
-    # ``u`` and ``revenue`` are single-row aggregates; the revenue is read as a scalar subquery.
     return u.select(
         F.inline(
             F.array(
@@ -186,7 +186,7 @@ def aarrr_summary(users: DataFrame, ltv: DataFrame, cfg: UserConfig = UserConfig
                 row("Activation", F.col("act"), "Users who completed a profile and applied to a job"),
                 row("Retention", F.col("ret"), "Users at least 30 days old who were active in the last 30 days"),
                 row("Referral", F.col("ref"), "Users acquired through referrals"),
-                row("Revenue", revenue.scalar(), "Total estimated lifetime value in USD"),
+                row("Revenue", F.col("rev"), "Total estimated lifetime value in USD"),
             )
         )
     )

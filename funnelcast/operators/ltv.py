@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.config import LtvConfig
@@ -27,13 +27,18 @@ LTV_COLUMNS = (
 )
 
 
-def ltv_proxy(users: DataFrame, cfg: LtvConfig = LtvConfig()) -> DataFrame:
-    """Per user: estimated lifetime value and acquisition cost by channel."""
-    ltv = (
+def ltv_value(cfg: LtvConfig = LtvConfig()) -> Column:
+    """Estimated lifetime value of a per-user summary row, in whole dollars."""
+    return (
         F.lit(cfg.invite_weight) * F.col("got_invite")
         + F.lit(cfg.apply_weight) * F.col("job_applies")
         + F.lit(cfg.activation_weight) * F.col("is_activated")
     )
+
+
+def ltv_proxy(users: DataFrame, cfg: LtvConfig = LtvConfig()) -> DataFrame:
+    """Per user: estimated lifetime value and acquisition cost by channel."""
+    ltv = ltv_value(cfg)
     cac = None
     for src, cost in cfg.cac_by_source:
         cond = F.col("source") == F.lit(src)

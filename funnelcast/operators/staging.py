@@ -40,19 +40,29 @@ def parse_event_time(text: Column) -> Column:
     """Parse event time text to a UTC ``timestamp_ntz`` with whole seconds.
 
     Offsets are converted to UTC; a fraction of a second is dropped, not
-    rounded; any text that is not a valid date and time gives NULL.
+    rounded; any text that is not a valid date and time gives NULL.  One
+    pattern match validates the shape; the parts are then taken by position
+    (date 1-10, hour and minute 12-16, seconds at 17 when present, an offset
+    in the last six characters when one is there), and the cast rejects
+    impossible dates and times.
     """
     ok = text.rlike(TIME_PATTERN)
-    date = F.regexp_extract(text, TIME_PATTERN, 1)
-    hm = F.regexp_extract(text, TIME_PATTERN, 2)
-    ss = F.regexp_extract(text, TIME_PATTERN, 3)
-    zone = F.regexp_extract(text, TIME_PATTERN, 5)
-    local = F.concat(date, F.lit(" "), hm, F.when(ss == "", F.lit(":00")).otherwise(ss)).try_cast("timestamp_ntz")
-    offset_minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * F.lit(60) + F.substring(zone, 5, 2).cast("int"))
+    has_seconds = F.substring(text, 17, 1) == F.lit(":")
+    local = F.concat(
+        F.substring(text, 1, 10),
+        F.lit(" "),
+        F.substring(text, 12, 5),
+        F.when(has_seconds, F.substring(text, 17, 3)).otherwise(F.lit(":00")),
+    ).try_cast("timestamp_ntz")
+    tail = F.substring(text, -6, 6)
+    sign = F.substring(tail, 1, 1)
+    offset_minutes = (
+        F.when(sign == F.lit("-"), F.lit(-1))
+        .when(sign == F.lit("+"), F.lit(1))
+        .otherwise(F.lit(0))
+        * (F.substring(tail, 2, 2).try_cast("int") * F.lit(60) + F.substring(tail, 5, 2).try_cast("int"))
     )
-    return F.when(ok, F.timestamp_add("MINUTE", -offset_minutes, local))
+    return F.when(ok, F.timestamp_add("MINUTE", -F.coalesce(offset_minutes, F.lit(0)), local))
 
 
 def normalise(value: Column) -> Column:

@@ -92,6 +92,11 @@ def latest_event_time(activity: DataFrame) -> Column:
     return activity.agg(F.max("last_active_at")).scalar()
 
 
+def latest_staged_time(ev: DataFrame) -> Column:
+    """The latest event time of a staged log, as a scalar subquery (a partial max per partition)."""
+    return ev.agg(F.max("created_at")).scalar()
+
+
 def finish_user_summary(activity: DataFrame, as_of: Column | None = None, cfg: UserConfig = UserConfig()) -> DataFrame:
     """Add recency, lifecycle flags, scores and tier to per-user activity.
 
@@ -101,15 +106,17 @@ def finish_user_summary(activity: DataFrame, as_of: Column | None = None, cfg: U
     as_of = latest_event_time(activity) if as_of is None else as_of
 
     def days(c: str) -> Column:
-        return round_ratio(seconds_between(c, as_of), 86400, 1)
+        return round_ratio(seconds_between(c, "_as_of"), 86400, 1)
 
     idle = F.col("days_since_active")
     tenure = F.col("days_since_signup")
     tiers = F.when(F.col("total_events") >= cfg.high_events, F.lit(TIERS[0])).when(
         F.col("total_events") >= cfg.medium_events, F.lit(TIERS[1])
     ).otherwise(F.lit(TIERS[2]))
+    # The latest time is attached once, so its subquery runs once.
     return (
-        activity.withColumns(
+        activity.withColumn("_as_of", as_of)
+        .withColumns(
             {
                 "days_since_active": days("last_active_at"),
                 "days_since_signup": days("first_seen_at"),
@@ -131,7 +138,7 @@ def finish_user_summary(activity: DataFrame, as_of: Column | None = None, cfg: U
 
 def user_summary(ev: DataFrame, cfg: UserConfig = UserConfig()) -> DataFrame:
     """One row per user: flags, counts, recency, lifecycle flags, scores and tier."""
-    return finish_user_summary(user_activity(ev), cfg=cfg)
+    return finish_user_summary(user_activity(ev), latest_staged_time(ev), cfg)
 
 
 def segment_comparison(users: DataFrame, by: str = "engagement_segment", tiers: Sequence[str] = TIERS) -> DataFrame:

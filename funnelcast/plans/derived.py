@@ -70,7 +70,10 @@ class Derived:
 
     @cached_property
     def user_summary(self) -> DataFrame:
-        return self._get("user_summary", lambda: users.finish_user_summary(self.user_activity, cfg=self.cfg.users))
+        # From the staged log the latest time is a cheap partial max; from stored
+        # per-user rows it is the max of their last times.
+        as_of = None if "user_activity" in self._overrides else users.latest_staged_time(self.stg_events)
+        return self._get("user_summary", lambda: users.finish_user_summary(self.user_activity, as_of, self.cfg.users))
 
     @cached_property
     def kpi_summary(self) -> DataFrame:
@@ -102,7 +105,7 @@ class Derived:
 
     @cached_property
     def aarrr_summary(self) -> DataFrame:
-        return self._get("aarrr_summary", lambda: kpis.aarrr_summary(self.user_summary, self.ltv_proxy, self.cfg.users))
+        return self._get("aarrr_summary", lambda: kpis.aarrr_summary(self.user_summary, self.cfg.users, self.cfg.ltv))
 
     @cached_property
     def user_cohorts(self) -> DataFrame:

@@ -26,10 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.config import DEFAULT, Config
-from funnelcast.functions.exprs import month_label, week_label
-from funnelcast.operators import cohorts, kpis, staging, users
-from funnelcast.plans.derived import Derived
-from funnelcast.plans.rebuild import read_run_log, write_all
+from funnelcast.operators import staging
+from funnelcast.plans.rebuild import derived_from_state, read_run_log, write_all
 from funnelcast.sources import marts
 from funnelcast.streaming.jobs import raw_stream, run_to_end, start_batches, start_stage_events
 from funnelcast.streaming.state import (
@@ -67,33 +65,6 @@ class RefreshState:
         self.ledger.write(counts, batch_id)
 
 
-def derived_from_state(spark: SparkSession, stg: DataFrame, state: RefreshState, cfg: Config = DEFAULT) -> Derived:
-    """Derived tables whose per-user, per-day and per-week inputs come from the merged state."""
-    user_state = state.users.latest()
-    if user_state is None:
-        raise LookupError("no batch has been processed yet")
-    steps = cfg.funnel.steps
-    base = user_state.select("user_id", "device", "source", *[f"ts_{s}" for s in steps])
-    activity = user_state.select(*users.ACTIVITY_COLUMNS)
-    user_cohorts = user_state.select(
-        "user_id", "cohort_date", week_label("cohort_date").alias("cohort_week"), month_label("cohort_date").alias("cohort_month")
-    )
-    days = state.days.read().select("user_id", "event_date").distinct()
-    activity_days = cohorts.cohort_activity_from_days(days)
-    weekly = kpis.north_star_from_flags(merge_week_flags(state.flags.read()))
-    return Derived(
-        stg,
-        cfg,
-        {
-            "funnel_base": base,
-            "user_activity": activity,
-            "user_cohorts": user_cohorts,
-            "cohort_activity": activity_days,
-            "north_star_metric": weekly,
-        },
-    )
-
-
 def incremental_refresh(
     spark: SparkSession,
     landing_dir: str,
@@ -111,7 +82,12 @@ def incremental_refresh(
     run_to_end(start_stage_events(spark, landing_dir, marts.mart_path(dest, "stg_events"), state.checkpoint_stage, max_files_per_trigger))
     run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), state.checkpoint_state, state.on_batch, True))
     stg = spark.read.schema(staging.STAGED_SCHEMA).parquet(marts.mart_path(dest, "stg_events"))
-    counts = write_all(spark, derived_from_state(spark, stg, state, cfg), dest)
+    user_state = state.users.latest()
+    if user_state is None:
+        raise LookupError("no batch has been processed yet")
+    days = state.days.read().select("user_id", "event_date").distinct()
+    d = derived_from_state(stg, user_state, days, merge_week_flags(state.flags.read()), cfg)
+    counts = write_all(spark, d, dest)
     ledger = state.ledger.read(after=last_done)
     if ledger is None:
         generated = loaded = 0

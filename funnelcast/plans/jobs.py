@@ -170,7 +170,7 @@ def churn_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_pathway(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = derived(spark, tables_dir)
-    return churn.churn_pathway(d.user_summary, d.ghosting_churn_matrix)
+    return churn.churn_pathway(d.user_summary)
 
 
 def response_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,20 +11,33 @@ whole job.  The run log row is appended only after every table is written.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.config import DEFAULT, Config
-from funnelcast.operators import staging
+from funnelcast.functions.exprs import month_label, week_label
+from funnelcast.operators import cohorts, kpis, staging, users
 from funnelcast.plans.derived import MART_TABLES, Derived
+from funnelcast.streaming import state
 from funnelcast.sources import marts
 from funnelcast.sources.csv_lines import read_event_csv_lines
 from funnelcast.sources.tables import RUN_LOG_SCHEMA
 
-# Tables written and read back early because several later tables read them.
-SHARED_FIRST = ("funnel_base", "user_summary", "user_cohorts", "cohort_activity", "cohort_retention", "ltv_proxy", "kpi_summary", "ghosting_churn_matrix")
+# The twenty tables by dependency level: each level reads only stored tables
+# of earlier levels, so the tables of one level are written concurrently.
+LEVELS = (
+    ("funnel_base", "user_summary", "user_cohorts", "cohort_activity", "north_star_metric"),
+    ("funnel_time_to_convert", "funnel_ordered", "funnel_dropout_profiles", "kpi_summary", "ghosting_churn_matrix", "ltv_proxy", "cohort_retention"),
+    ("funnel_strict", "ltv_cac_summary", "aarrr_summary", "platform_health_score", "behavioral_cohort_retention", "cohort_retention_health"),
+    ("funnel_metrics",),
+)
+
+# Concurrent table writes; small tables leave most cores idle when written one by one.
+WRITERS = 4
 
 QUARANTINE = "_quarantine_staging_rejects"
+USER_STATE = "_user_state"
 
 
 def load_raw_events(spark: SparkSession, lines: DataFrame, raw_table_path: str) -> DataFrame:
@@ -53,18 +66,50 @@ def load_audit(spark: SparkSession, source: DataFrame, raw_table_path: str, run_
 
 
 def write_all(spark: SparkSession, d: Derived, dest: str) -> DataFrame:
-    """Write the twenty tables of ``d`` to ``dest`` and return their row counts."""
-    stored: dict[str, DataFrame] = {}
-    for name in SHARED_FIRST:
-        marts.write_mart(getattr(d, name), dest, name)
-        stored[name] = marts.read_mart(spark, dest, name, view=False)
-        d = d.with_stored(stored)
-    counts = []
-    for name in MART_TABLES:
-        if name not in stored and name != "stg_events":
-            marts.write_mart(getattr(d, name), dest, name)
-        counts.append((name, marts.read_mart(spark, dest, name, view=False).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    """Write the twenty tables of ``d`` to ``dest`` and return their row counts.
+
+    Levels are written in order; within a level the tables are submitted as
+    concurrent Spark jobs.  Every written table is read back and used by the
+    later levels, which both cuts lineage and avoids recomputing it.
+    """
+    stored: dict[str, DataFrame] = {"stg_events": d.stg_events}
+
+    def write(name: str, df: DataFrame) -> tuple[str, DataFrame]:
+        marts.write_mart(df, dest, name)
+        return name, marts.read_mart(spark, dest, name, view=False)
+
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        for level in LEVELS:
+            current = d.with_stored(stored)
+            stored.update(pool.map(lambda n: write(n, getattr(current, n)), level))
+        counts = dict(pool.map(lambda n: (n, stored[n].count()), MART_TABLES))
+    return spark.createDataFrame([(n, counts[n]) for n in MART_TABLES], "table_name string, rows bigint")
+
+
+def derived_from_state(stg: DataFrame, user_state: DataFrame, days: DataFrame, week_flags: DataFrame, cfg: Config = DEFAULT) -> Derived:
+    """Derived tables whose per-user, per-day and per-week inputs are given as state tables.
+
+    ``user_state`` holds the mergeable per-user aggregates (first step times,
+    activity and first date), ``days`` distinct (user, date) pairs and
+    ``week_flags`` per-(week, user) search and apply flags.
+    """
+    steps = cfg.funnel.steps
+    base = user_state.select("user_id", "device", "source", *[f"ts_{s}" for s in steps])
+    activity = user_state.select(*users.ACTIVITY_COLUMNS)
+    user_cohorts = user_state.select(
+        "user_id", "cohort_date", week_label("cohort_date").alias("cohort_week"), month_label("cohort_date").alias("cohort_month")
+    )
+    return Derived(
+        stg,
+        cfg,
+        {
+            "funnel_base": base,
+            "user_activity": activity,
+            "user_cohorts": user_cohorts,
+            "cohort_activity": cohorts.cohort_activity_from_days(days),
+            "north_star_metric": kpis.north_star_from_flags(week_flags),
+        },
+    )
 
 
 def full_rebuild(spark: SparkSession, raw: DataFrame, dest: str, run_log_path: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -80,7 +125,10 @@ def full_rebuild(spark: SparkSession, raw: DataFrame, dest: str, run_log_path: s
     marts.write_mart(staging.stage_events(raw), dest, "stg_events")
     marts.write_mart(staging.staging_rejects(raw), dest, QUARANTINE)
     stg = marts.read_mart(spark, dest, "stg_events", view=False)
-    d = Derived(stg, cfg)
+    # One pass over the staged log for every per-user aggregate, stored once.
+    marts.write_mart(state.user_partials(stg, cfg.funnel.steps), dest, USER_STATE)
+    user_state = marts.read_mart(spark, dest, USER_STATE, view=False)
+    d = derived_from_state(stg, user_state, state.distinct_user_days(stg), state.week_user_flags(stg), cfg)
     counts = write_all(spark, d, dest)
     staged = counts.where("table_name = 'stg_events'").select("rows").first()[0]
     rejected = marts.read_mart(spark, dest, QUARANTINE, view=False).count()

@@ -64,7 +64,7 @@ def ghosting_report(d: Derived) -> DataFrame:
         [
             ("ghosting_churn_matrix", matrix),
             ("churn_uplift", churn.churn_uplift(matrix)),
-            ("churn_pathway", churn.churn_pathway(d.user_summary, matrix)),
+            ("churn_pathway", churn.churn_pathway(d.user_summary)),
             ("response_rate_by_segment", churn.response_rate_by_segment(d.user_summary)),
         ]
     )

@@ -177,7 +177,7 @@ def test_ghosting_and_churn(d):
     m = sorted(tuple(r) for r in d.ghosting_churn_matrix.collect())
     assert m == [(0, 0, 1, 100.0), (1, 0, 1, 50.0), (1, 1, 1, 50.0)]
     assert churn.churn_uplift(d.ghosting_churn_matrix).first()["uplift_points"] == 50.0
-    edges = {(r["source"], r["target"]): r["users"] for r in churn.churn_pathway(d.user_summary, d.ghosting_churn_matrix).collect()}
+    edges = {(r["source"], r["target"]): r["users"] for r in churn.churn_pathway(d.user_summary).collect()}
     assert edges == {
         ("all_applicants", "ghosted"): 2,
         ("all_applicants", "not_ghosted"): 1,

@@ -58,7 +58,7 @@ def test_week_zero_is_full_and_tiers_sum(d):
 
 
 def test_pathway_flows_balance(d):
-    e = {(r["source"], r["target"]): r["users"] for r in churn.churn_pathway(d.user_summary, d.ghosting_churn_matrix).collect()}
+    e = {(r["source"], r["target"]): r["users"] for r in churn.churn_pathway(d.user_summary).collect()}
     assert e[("ghosted", "churned_after_ghosting")] + e[("ghosted", "retained_after_ghosting")] == e[("all_applicants", "ghosted")]
     assert e[("not_ghosted", "churned_not_ghosted")] + e[("not_ghosted", "retained_not_ghosted")] == e[("all_applicants", "not_ghosted")]
     assert e[("all_applicants", "ghosted")] + e[("all_applicants", "not_ghosted")] == d.user_summary.where("did_apply = 1").count()
@@ -114,7 +114,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["funnel_metrics", "user_summary", "cohort_retention", "behavioral_retention", "north_star", "ltv_distribution", "funnel_by_dimension", "time_to_convert_histograms"],
+    ["funnel_metrics", "user_summary", "cohort_retention", "behavioral_retention", "north_star", "ltv_distribution", "time_to_convert_histograms", "churn_pathway", "aarrr_summary"],
 )
 def test_plans_stay_in_the_jvm_without_products(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
@@ -122,6 +122,16 @@ def test_plans_stay_in_the_jvm_without_products(spark, sf001, name):
         assert node not in plan, node
 
 
+def test_only_product_is_the_bounded_choice_grid(spark, sf001):
+    plan = _plan(jobs.funnel_by_dimension(spark, sf001))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("BroadcastNestedLoopJoin") + plan.count("CartesianProduct") <= 1
+
+
+def test_latest_time_is_computed_once(spark, sf001):
+    assert _plan(jobs.user_summary(spark, sf001)).count("Subquery subquery") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.north_star(spark, sf001))
     assert "ReadSchema: struct<event_id:string,user_id:string,event_type:string,created_at:string>" in plan
