@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast.config import RAW_COLUMNS
@@ -133,3 +133,37 @@ def bind_by_header(recs: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Dat
 def read_event_csv_lines(lines: DataFrame) -> DataFrame:
     """Raw event records of landed CSV export files given as physical lines."""
     return bind_by_header(records(lines))
+
+
+def physical_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Physical lines of text files as (file_name, line_no, line).
+
+    Lines split at ``\\n`` only, so a carriage return stays for the parser to
+    drop.  Line numbers are counted inside each input split (a bounded
+    window) and offset by the line counts of the earlier splits of the same
+    file, so a single huge file is numbered by many tasks.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    within = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_pos"))
+    counts = rows.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select(
+        "file_name",
+        "_block",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    numbered = rows.withColumn("_within", within).join(before, ["file_name", "_block"])
+    return numbered.select("file_name", (F.col("_within") + F.col("_before")).cast("long").alias("line_no"), "line")
+
+
+def read_events_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Raw event records of CSV export files, each bound by its own header."""
+    return read_event_csv_lines(physical_lines(spark, path))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import csv
+from pathlib import Path
 
-from funnelcast.sources.csv_lines import read_event_csv_lines
+from funnelcast.sources.csv_lines import read_event_csv_lines, read_events_csv
 from funnelcast.sources.tables import read_table
 
 COLUMNS = ["event_id", "user_id", "event_type", "created_at", "device", "city", "source"]
@@ -95,3 +96,32 @@ def test_very_long_field(spark):
     files = {"c.csv": ["event_id,city", f'e1,"{long_city}"', f"e2,{long_city}"]}
     got = {r["event_id"]: r["city"] for r in read_event_csv_lines(lines_frame(spark, files)).collect()}
     assert got == {"e1": long_city, "e2": long_city}
+
+
+def test_reading_real_files_equals_reading_their_lines(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "event_csv_lines").toPandas().sort_values(["file_name", "line_no"])
+    for name, g in lines.groupby("file_name"):
+        target = Path(scratch) / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes("\n".join(g["line"]).encode("utf-8"))
+    from_files = read_events_csv(spark, f"{scratch}/landing/*/*.csv")
+    got = sorted((r["file_name"].split(f"{scratch}/", 1)[1], *tuple(r)[1:]) for r in from_files.collect())
+    want = sorted(tuple(r) for r in read_event_csv_lines(read_table(spark, sf001, "event_csv_lines")).collect())
+    assert got == want
+
+
+def test_files_split_into_many_blocks_keep_line_numbers(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "event_csv_lines").toPandas().sort_values(["file_name", "line_no"])
+    for name, g in lines.groupby("file_name"):
+        target = Path(scratch) / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes("\n".join(g["line"]).encode("utf-8"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        from_files = read_events_csv(spark, f"{scratch}/landing/*/*.csv")
+        got = sorted((r["file_name"].split(f"{scratch}/", 1)[1], *tuple(r)[1:]) for r in from_files.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted(tuple(r) for r in read_event_csv_lines(read_table(spark, sf001, "event_csv_lines")).collect())
+    assert got == want
