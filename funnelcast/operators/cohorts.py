@@ -9,7 +9,7 @@ per-cohort rows, whose number is bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.config import RetentionConfig
@@ -42,11 +42,12 @@ def user_days(ev: DataFrame) -> DataFrame:
 def cohort_activity_from_days(days: DataFrame) -> DataFrame:
     """Each user's active days with whole weeks since their own first day.
 
-    The first day is the minimum over the user's own distinct days, computed
-    by a per-user aggregate of the (already deduplicated) days and joined back.
+    The first day is a minimum over the user's own distinct days.  A user has
+    at most one row per calendar day of the log, so the per-user window is
+    bounded by the length of the log, not by the user's number of events.
     """
-    first = days.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
-    return days.join(first, "user_id").select(
+    first = F.min("event_date").over(Window.partitionBy("user_id"))
+    return days.withColumn("cohort_date", first).select(
         "user_id",
         week_label("cohort_date").alias("cohort_week"),
         "cohort_date",
@@ -63,10 +64,10 @@ def cohort_activity(ev: DataFrame) -> DataFrame:
 def _retention_cells(activity: DataFrame, group: str, max_week: int, approx: bool = False) -> DataFrame:
     in_range = activity.where(F.col("week_number").between(0, max_week))
     if approx:
-        active = F.approx_count_distinct("user_id", 0.01)
-    else:
-        active = F.count_distinct("user_id")
-    return in_range.groupBy(group, "week_number").agg(active.alias("active_users"))
+        return in_range.groupBy(group, "week_number").agg(F.approx_count_distinct("user_id", 0.01).alias("active_users"))
+    # Deduplicate to (user, week) first, then count: two plain aggregations.
+    weeks = in_range.select(group, "week_number", "user_id").distinct()
+    return weeks.groupBy(group, "week_number").agg(F.count(F.lit(1)).alias("active_users"))
 
 
 def _with_rate(cells: DataFrame, sizes: DataFrame, group: str, size_col: str) -> DataFrame:
@@ -81,18 +82,23 @@ def _with_rate(cells: DataFrame, sizes: DataFrame, group: str, size_col: str) ->
     )
 
 
-def cohort_retention(activity: DataFrame, cohorts: DataFrame, cfg: RetentionConfig = RetentionConfig(), approx: bool = False) -> DataFrame:
+def cohort_retention(
+    activity: DataFrame, cohorts: DataFrame | None = None, cfg: RetentionConfig = RetentionConfig(), approx: bool = False
+) -> DataFrame:
     """Share of each weekly cohort active in week numbers 0 to ``max_week``.
 
-    Cells without active users have no row.  With ``approx`` both counts are
-    HyperLogLog++ estimates (relative standard deviation 1 %).
+    Cells without active users have no row.  A cohort's size is its number of
+    users; without ``cohorts`` it is read off the activity itself, where
+    every dated user has exactly one week-0 first day.  With ``approx`` both
+    counts are HyperLogLog++ estimates (relative standard deviation 1 %).
     """
     cells = _retention_cells(activity, "cohort_week", cfg.max_week, approx)
-    if approx:
-        size = F.approx_count_distinct("user_id", 0.01)
+    size = F.approx_count_distinct("user_id", 0.01) if approx else F.count(F.lit(1))
+    if cohorts is None:
+        members = activity.where(F.col("active_date") == F.col("cohort_date"))
     else:
-        size = F.count(F.lit(1))
-    sizes = cohorts.where(F.col("cohort_week").isNotNull()).groupBy("cohort_week").agg(size.alias("cohort_size"))
+        members = cohorts.where(F.col("cohort_week").isNotNull())
+    sizes = members.groupBy("cohort_week").agg(size.alias("cohort_size"))
     return _with_rate(cells, sizes, "cohort_week", "cohort_size")
 
 

@@ -118,7 +118,7 @@ class Derived:
     @cached_property
     def cohort_retention(self) -> DataFrame:
         return self._get(
-            "cohort_retention", lambda: cohorts.cohort_retention(self.cohort_activity, self.user_cohorts, self.cfg.retention)
+            "cohort_retention", lambda: cohorts.cohort_retention(self.cohort_activity, cfg=self.cfg.retention)
         )
 
     @cached_property

@@ -217,7 +217,7 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = derived(spark, tables_dir)
-    return cohorts.cohort_retention(d.cohort_activity, d.user_cohorts, approx=True)
+    return cohorts.cohort_retention(d.cohort_activity, approx=True)
 
 
 def behavioral_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,10 +60,13 @@ def spread(df: DataFrame) -> DataFrame:
     held in one or two row groups would otherwise be staged by one or two
     tasks, so it is dealt round-robin over the cluster's cores first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits * 2 <= cores else df
 
 
 def read_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:

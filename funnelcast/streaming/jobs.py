@@ -176,8 +176,7 @@ def run_cohort_retention(
         days.write(distinct_user_days(staging.stage_events(raw)), batch_id)
         all_days = days.read(upto=batch_id).select("user_id", "event_date").distinct()
         activity = cohorts.cohort_activity_from_days(all_days)
-        firsts = activity.select("user_id", "cohort_week").distinct()
-        out.write(cohorts.cohort_retention(activity, firsts, cfg.retention), batch_id)
+        out.write(cohorts.cohort_retention(activity, cfg=cfg.retention), batch_id)
 
     run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), f"{work_dir}/checkpoint", on_batch, True))
     return out.current()
