@@ -321,8 +321,19 @@ def dropout_profiles(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, dims:
     return counts.select("dropout_stage", *dims, "users", pct(F.col("users"), stage_total).alias("pct"))
 
 
-def dropout_breakdown(profiles: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Each stage's dropouts summed by each dimension's value; NULL values are left out."""
+def dropout_breakdown(
+    profiles: DataFrame, stage: str | None = None, dimension: str | None = None, dims: Sequence[str] = DIMENSIONS
+) -> DataFrame:
+    """Each stage's dropouts summed by each dimension's value; NULL values are left out.
+
+    ``stage`` and ``dimension`` pick a single chart's rows.
+    """
+    if stage is not None:
+        profiles = profiles.where(F.col("dropout_stage") == F.lit(stage))
+    if dimension is not None:
+        if dimension not in dims:
+            raise ValueError(f"unknown dimension {dimension!r}")
+        dims = (dimension,)
     long = profiles.select(
         "dropout_stage",
         F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"), F.col("users").alias("users")) for d in dims])),

@@ -97,41 +97,66 @@ def latest_staged_time(ev: DataFrame) -> Column:
     return ev.agg(F.max("created_at")).scalar()
 
 
-def finish_user_summary(activity: DataFrame, as_of: Column | None = None, cfg: UserConfig = UserConfig()) -> DataFrame:
-    """Add recency, lifecycle flags, scores and tier to per-user activity.
+def user_recency(activity: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Add ``days_since_active`` and ``days_since_signup``: days from the last and first
+    event to ``as_of`` (default the latest event of all users), one place.
 
-    ``as_of`` defaults to the latest event time over all users; recency is in
-    days, rounded to one place before the churn thresholds are applied.
+    The latest time is attached once as a column, so its subquery runs once.
     """
     as_of = latest_event_time(activity) if as_of is None else as_of
 
     def days(c: str) -> Column:
         return round_ratio(seconds_between(c, "_as_of"), 86400, 1)
 
+    return (
+        activity.withColumn("_as_of", as_of)
+        .withColumns({"days_since_active": days("last_active_at"), "days_since_signup": days("first_seen_at")})
+        .drop("_as_of")
+    )
+
+
+def lifecycle_flags(df: DataFrame, cfg: UserConfig = UserConfig()) -> DataFrame:
+    """Activated (profile and apply), ghosted (applied, no invite) and churned
+    (old enough and idle too long, on the rounded days)."""
     idle = F.col("days_since_active")
     tenure = F.col("days_since_signup")
-    tiers = F.when(F.col("total_events") >= cfg.high_events, F.lit(TIERS[0])).when(
-        F.col("total_events") >= cfg.medium_events, F.lit(TIERS[1])
-    ).otherwise(F.lit(TIERS[2]))
-    # The latest time is attached once, so its subquery runs once.
+    return df.withColumns(
+        {
+            "is_activated": flag((F.col("did_profile") == 1) & (F.col("did_apply") == 1)),
+            "is_ghosted": flag((F.col("did_apply") == 1) & (F.col("got_invite") == 0)),
+            "is_churned": flag((tenure >= F.lit(cfg.min_tenure_days)) & (idle > F.lit(cfg.max_idle_days))),
+        }
+    )
+
+
+def user_scores(df: DataFrame) -> DataFrame:
+    """Relevance (applies per view or irrelevant listing) and recruiter response rate, three places."""
+    return df.withColumns(
+        {
+            "relevance_score": round_ratio(F.col("job_applies"), F.col("job_views") + F.col("saw_irrelevant"), 3),
+            "recruiter_response_rate": round_ratio(F.col("got_invite"), F.col("job_applies"), 3),
+        }
+    )
+
+
+def engagement_tiers(df: DataFrame, cfg: UserConfig = UserConfig()) -> DataFrame:
+    """``high`` at ``high_events`` events or more, ``medium`` at ``medium_events``, else ``low``."""
+    events = F.col("total_events")
+    tier = (
+        F.when(events >= cfg.high_events, F.lit(TIERS[0]))
+        .when(events >= cfg.medium_events, F.lit(TIERS[1]))
+        .otherwise(F.lit(TIERS[2]))
+    )
+    return df.withColumn("engagement_segment", tier)
+
+
+def finish_user_summary(activity: DataFrame, as_of: Column | None = None, cfg: UserConfig = UserConfig()) -> DataFrame:
+    """Per-user activity with recency, lifecycle flags, scores and tier, in summary column order."""
     return (
-        activity.withColumn("_as_of", as_of)
-        .withColumns(
-            {
-                "days_since_active": days("last_active_at"),
-                "days_since_signup": days("first_seen_at"),
-            }
-        )
-        .withColumns(
-            {
-                "is_activated": flag((F.col("did_profile") == 1) & (F.col("did_apply") == 1)),
-                "is_ghosted": flag((F.col("did_apply") == 1) & (F.col("got_invite") == 0)),
-                "is_churned": flag((tenure >= F.lit(cfg.min_tenure_days)) & (idle > F.lit(cfg.max_idle_days))),
-                "relevance_score": round_ratio(F.col("job_applies"), F.col("job_views") + F.col("saw_irrelevant"), 3),
-                "engagement_segment": tiers,
-                "recruiter_response_rate": round_ratio(F.col("got_invite"), F.col("job_applies"), 3),
-            }
-        )
+        activity.transform(user_recency, as_of)
+        .transform(lifecycle_flags, cfg)
+        .transform(user_scores)
+        .transform(engagement_tiers, cfg)
         .select(*USER_SUMMARY_COLUMNS)
     )
 

@@ -42,6 +42,11 @@ def write_mart(df: DataFrame, dest: str, name: str) -> str:
     return path
 
 
+def write_marts(tables: dict[str, DataFrame], dest: str) -> dict[str, str]:
+    """Write several tables to the mart folder, each replacing its earlier content."""
+    return {name: write_mart(df, dest, name) for name, df in tables.items()}
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

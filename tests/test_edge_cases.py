@@ -154,3 +154,18 @@ def test_empty_log_gives_six_null_funnel_rows_and_three_tiers(spark):
     tiers = users.engagement_distribution(d.user_summary).collect()
     assert [(r["users"], r["share_pct"]) for r in tiers] == [(0, None)] * 3
     assert kpis.north_star_headline(d.north_star_metric).count() == 0
+
+
+def test_single_dropout_chart(spark):
+    rows = [ev(1, "a", "session_start", "2024-01-01 00:00:00", device="tablet"), ev(2, "b", "job_search", "2024-01-01 00:00:00", source=None)]
+    profiles = funnel.dropout_profiles(Derived.from_raw(raw(spark, rows)).funnel_base)
+    got = [tuple(r) for r in funnel.dropout_breakdown(profiles, "signup_dropout", "device").collect()]
+    assert got == [("signup_dropout", "device", "tablet", 1)]
+    assert funnel.dropout_breakdown(profiles, "apply_dropout", "source").count() == 0
+
+
+def test_user_steps_compose(spark):
+    rows = [ev(1, "a", "profile_complete", "2024-01-01 00:00:00"), ev(2, "a", "job_apply", "2024-03-01 00:00:00")]
+    activity = users.user_activity(staging.stage_events(raw(spark, rows)))
+    r = activity.transform(users.user_recency).transform(users.lifecycle_flags).transform(users.user_scores).transform(users.engagement_tiers).first()
+    assert (r["days_since_signup"], r["is_activated"], r["is_ghosted"], r["relevance_score"], r["engagement_segment"]) == (60.0, 1, 1, None, "low")
