@@ -190,3 +190,33 @@ def retention_overview(retention: DataFrame, cfg: RetentionConfig = RetentionCon
         mean_of_rounded(F.when(F.col("week_number") == b, rate), 1, 1).alias(f"week{b}_avg_retention"),
     )
 
+
+
+def cohort_retention_by(activity: DataFrame, dims: DataFrame, dim: str = "source", cfg: RetentionConfig = RetentionConfig()) -> DataFrame:
+    """Weekly cohort retention split by a per-user attribute (NULL is its own group).
+
+    ``dims`` has one row per user with the attribute, e.g. the user's
+    acquisition channel.  User-days are joined to it on the user id (both
+    sides hold at most one row per user and calendar day), then counted per
+    attribute, cohort and week; each group's size is its number of first days.
+    """
+    joined = activity.where(F.col("week_number").between(0, cfg.max_week)).join(dims.select("user_id", dim), "user_id")
+    cells = (
+        joined.select(dim, "cohort_week", "week_number", "user_id")
+        .distinct()
+        .groupBy(dim, "cohort_week", "week_number")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    sizes = (
+        joined.where(F.col("active_date") == F.col("cohort_date"))
+        .groupBy(F.col(dim).alias("_d"), F.col("cohort_week").alias("_w"))
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+    )
+    return cells.join(sizes, cells[dim].eqNullSafe(sizes["_d"]) & (cells["cohort_week"] == sizes["_w"])).select(
+        dim,
+        "cohort_week",
+        F.col("week_number").cast("int").alias("week_number"),
+        F.col("active_users").cast("long").alias("active_users"),
+        F.col("cohort_size").cast("long").alias("cohort_size"),
+        pct(F.col("active_users"), F.col("cohort_size")).alias("retention_rate_pct"),
+    )

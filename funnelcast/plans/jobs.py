@@ -220,6 +220,12 @@ def approx_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_retention(d.cohort_activity, approx=True)
 
 
+def cohort_retention_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohort retention per acquisition channel (the user's smallest staged source)."""
+    d = derived(spark, tables_dir)
+    return cohorts.cohort_retention_by(d.cohort_activity, d.funnel_base, "source")
+
+
 def behavioral_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derived(spark, tables_dir).behavioral_cohort_retention
 

@@ -383,6 +383,15 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(max(week_number) AS INTEGER)
   {mor('CASE WHEN week_number = 4 THEN retention_rate_pct END', 1, 1)} AS week4_avg_retention
 FROM ret"""
 
+COHORT_RETENTION_BY_SOURCE = f"""WITH {_STG}, {_COHORTS},
+src AS (SELECT user_id, min(source) AS source FROM stg GROUP BY user_id),
+j AS (SELECT a.*, s.source FROM act_days a JOIN src s USING (user_id) WHERE a.week_number BETWEEN 0 AND 11),
+sz AS (SELECT source, cohort_week, count(*) AS n FROM j WHERE active_date = cohort_date GROUP BY ALL)
+SELECT j.source, j.cohort_week, j.week_number, CAST(count(DISTINCT j.user_id) AS BIGINT) AS active_users, CAST(sz.n AS BIGINT) AS cohort_size,
+  {pct('count(DISTINCT j.user_id)', 'sz.n')} AS retention_rate_pct
+FROM j JOIN sz ON j.source IS NOT DISTINCT FROM sz.source AND j.cohort_week = sz.cohort_week
+GROUP BY j.source, j.cohort_week, j.week_number, sz.n"""
+
 RUN_HISTORY = """SELECT run_id, run_at, events_loaded, duration_seconds, status FROM run_log ORDER BY run_id DESC LIMIT 10"""
 
 # Query name -> statement.
@@ -430,4 +439,5 @@ BY_QUERY = {
     "retention_curves": RETENTION_CURVES,
     "retention_overview": RETENTION_OVERVIEW,
     "run_history": RUN_HISTORY,
+    "cohort_retention_by_source": COHORT_RETENTION_BY_SOURCE,
 }

@@ -53,6 +53,7 @@ def cohort_report(d: Derived) -> DataFrame:
             ("retention_overview", cohorts.retention_overview(ret)),
             ("retention_health", cohorts.retention_health(ret)),
             ("behavioral_retention", d.behavioral_cohort_retention),
+            ("retention_by_source", cohorts.cohort_retention_by(d.cohort_activity, d.funnel_base, "source")),
         ]
     )
 
