@@ -394,6 +394,36 @@ GROUP BY j.source, j.cohort_week, j.week_number, sz.n"""
 
 RUN_HISTORY = """SELECT run_id, run_at, events_loaded, duration_seconds, status FROM run_log ORDER BY run_id DESC LIMIT 10"""
 
+# Stored table of a rebuild -> the statement of the rows it holds.
+_MART_STATEMENTS = {
+    "stg_events": STAGE_EVENTS,
+    "funnel_base": FUNNEL_BASE,
+    "funnel_time_to_convert": TIME_TO_CONVERT,
+    "funnel_ordered": FUNNEL_ORDERED,
+    "funnel_strict": FUNNEL_STRICT,
+    "funnel_metrics": FUNNEL_METRICS,
+    "funnel_dropout_profiles": DROPOUT_PROFILES,
+    "user_summary": USER_SUMMARY,
+    "kpi_summary": KPI_SUMMARY,
+    "ghosting_churn_matrix": GHOSTING_CHURN_MATRIX,
+    "north_star_metric": NORTH_STAR,
+    "ltv_proxy": LTV_PROXY,
+    "ltv_cac_summary": LTV_CAC_SUMMARY,
+    "aarrr_summary": AARRR_SUMMARY,
+    "platform_health_score": HEALTH_SCORE,
+    "user_cohorts": USER_COHORTS,
+    "cohort_activity": COHORT_ACTIVITY,
+    "cohort_retention": COHORT_RETENTION,
+    "behavioral_cohort_retention": BEHAVIORAL_RETENTION,
+    "cohort_retention_health": RETENTION_HEALTH,
+}
+
+# Row count of every stored table after a rebuild (or a refresh over the same rows).
+MART_ROW_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql}) t{i}"
+    for i, (name, sql) in enumerate(_MART_STATEMENTS.items())
+)
+
 # Query name -> statement.
 BY_QUERY = {
     "stage_events": STAGE_EVENTS,

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from conftest import assert_same, rows_of
 from funnelcast.operators import staging
-from funnelcast.plans import incremental, jobs, rebuild
+from funnelcast.plans import incremental, jobs, rebuild, reference_sql
 from funnelcast.sources import marts
 from funnelcast.sources.tables import RAW_EVENTS_SCHEMA, read_raw_events, read_table
 from funnelcast.streaming import jobs as streams
@@ -138,3 +138,9 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001, scratch):
     assert rows_of(stg) == rows_of(jobs.stage_events(spark, sf0001))
     runs = spark.read.parquet(log).orderBy("run_id").collect()[before:]
     assert len(runs) == n and sum(r["events_generated"] for r in runs) == read_raw_events(spark, sf0001).count()
+
+
+def test_rebuild_row_counts_match_statements(spark, sf001, scratch):
+    log = copy_run_log(spark, sf001, f"{scratch}/run_log")
+    counts = rebuild.full_rebuild(spark, read_raw_events(spark, sf001), f"{scratch}/marts", log)
+    assert_same(counts, reference_sql.MART_ROW_COUNTS, sf001)
