@@ -4,19 +4,21 @@ A user's funnel is decided from first-ever times only: step ``i`` is reached
 when step ``i-1`` was reached and the first time of step ``i`` is strictly
 later than the first time of step ``i-1``.  There is no conversion window.
 Everything starts from one per-user aggregate (:func:`funnel_base`), which
-Spark computes with a map-side partial aggregation, so a user holding a large
-share of all events costs one row per partition before the shuffle.
+Spark computes with a map-side partial hash aggregation, so a user holding a
+large share of all events costs a few rows per partition before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.config import DIMENSIONS, FUNNEL_STEPS
 from funnelcast.functions.exprs import band, flag, mean_of_rounded, pct, round_ratio, seconds_between
+from funnelcast.functions.grouping import Part, group_with_text_minima
 
 # Short names of the default steps, used to name the time-to-convert gaps.
 STEP_SHORT_NAMES = {
@@ -36,19 +38,21 @@ def _ts(step: str) -> str:
     return f"ts_{step}"
 
 
-def step_first_times(steps: Sequence[str] = FUNNEL_STEPS, type_col: str = "event_type", ts_col: str = "created_at"):
-    """Aggregates giving the earliest non-NULL time of each step."""
-    return [F.min(F.when(F.col(type_col) == F.lit(s), F.col(ts_col))).alias(_ts(s)) for s in steps]
+def step_first_times(
+    steps: Sequence[str] = FUNNEL_STEPS, type_col: str = "event_type", ts_col: str = "created_at"
+) -> list[Part]:
+    """Aggregates giving the earliest non-NULL time of each step (merged by ``min``)."""
+    return [(_ts(s), F.min(F.when(F.col(type_col) == F.lit(s), F.col(ts_col))), F.min) for s in steps]
 
 
 def funnel_base(
     ev: DataFrame,
     steps: Sequence[str] = FUNNEL_STEPS,
     dims: Sequence[str] = DIMENSIONS,
-    extra: Sequence[Column] = (),
+    extra: Sequence[Part] = (),
 ) -> DataFrame:
     """Per user: the smallest value of each dimension and the first time of each step."""
-    return ev.groupBy("user_id").agg(*[F.min(d).alias(d) for d in dims], *step_first_times(steps), *extra)
+    return group_with_text_minima(ev, "user_id", dims, [*step_first_times(steps), *extra])
 
 
 def reached_flags(steps: Sequence[str] = FUNNEL_STEPS) -> list[Column]:
@@ -355,10 +359,11 @@ def funnel_by_dimension(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
     first, so the product is bounded by ``(MAX_FILTER_CHOICES + 1) ** 2``
     rows however many users there are.  Choices without users keep six rows
     with NULL counts.
+
+    The cube result (one row per cell, a handful of rows) is persisted: the
+    size check and the two choice lists are read from it, so the event log is
+    aggregated once.
     """
-    sizes = base.agg(F.count_distinct("device"), F.count_distinct("source")).first()
-    if max(sizes) > MAX_FILTER_CHOICES:
-        raise ValueError(f"{max(sizes)} distinct filter values, more than a filter can offer")
     strict = strict_from_base(base, steps, keep=("device", "source"))
     n = len(steps)
     cubed = strict.cube("device", "source").agg(
@@ -367,11 +372,21 @@ def funnel_by_dimension(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
         F.grouping("source").alias("gs"),
     )
     # A NULL attribute is not a choice: drop cube cells grouped on a NULL value.
-    cells = cubed.where(~((F.col("gd") == 0) & F.col("device").isNull()) & ~((F.col("gs") == 0) & F.col("source").isNull()))
-    absent = base.sparkSession.range(1).select(F.lit(None).cast("string").alias("v"))
-    devices = cells.where((F.col("gd") == 0) & (F.col("gs") == 1)).select(F.col("device").alias("v")).unionByName(absent)
-    sources = cells.where((F.col("gd") == 1) & (F.col("gs") == 0)).select(F.col("source").alias("v")).unionByName(absent)
-    grid = devices.select(F.col("v").alias("device_filter")).crossJoin(F.broadcast(sources.select(F.col("v").alias("source_filter"))))
+    cells = cubed.where(
+        ~((F.col("gd") == 0) & F.col("device").isNull()) & ~((F.col("gs") == 0) & F.col("source").isNull())
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = cells.agg(
+        F.count_if((F.col("gd") == 0) & (F.col("gs") == 1)), F.count_if((F.col("gd") == 1) & (F.col("gs") == 0))
+    ).first()
+    if max(sizes) > MAX_FILTER_CHOICES:
+        cells.unpersist()
+        raise ValueError(f"{max(sizes)} distinct filter values, more than a filter can offer")
+    # Both lists are now known to hold at most MAX_FILTER_CHOICES values each.
+    spark = base.sparkSession
+    one_dim = cells.where((F.col("gd") + F.col("gs")) == 1).select("gd", F.coalesce("device", "source").alias("v")).collect()
+    devices = spark.createDataFrame([(r.v,) for r in one_dim if r.gd == 0] + [(None,)], "device_filter string")
+    sources = spark.createDataFrame([(r.v,) for r in one_dim if r.gd == 1] + [(None,)], "source_filter string")
+    grid = devices.crossJoin(F.broadcast(sources))
     counts = cells.select(
         F.when(F.col("gd") == 0, F.col("device")).alias("d"),
         F.when(F.col("gs") == 0, F.col("source")).alias("s"),

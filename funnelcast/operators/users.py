@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.config import DIMENSIONS, TIERS, UserConfig
 from funnelcast.functions.exprs import flag, mean_of_rounded, pct, round_ratio, seconds_between, tier_order
+from funnelcast.functions.grouping import Part, group_with_text_minima
 
 # Event type behind each per-user presence flag.
 FLAG_TYPES = (
@@ -56,35 +57,27 @@ USER_SUMMARY_COLUMNS = (
 ACTIVITY_COLUMNS = USER_SUMMARY_COLUMNS[:13]
 
 
-def activity_aggregates(dims: Sequence[str] = DIMENSIONS) -> list[Column]:
-    """The mergeable per-user aggregates over staged events."""
+def activity_parts() -> list[Part]:
+    """The mergeable per-user aggregates over staged events, besides the dimensions."""
     t = F.col("event_type")
     return [
-        *[F.min(d).alias(d) for d in dims],
-        *[F.max(flag(t == F.lit(et))).alias(name) for name, et in FLAG_TYPES],
-        *[F.count_if(t == F.lit(et)).alias(name) for name, et in COUNT_TYPES],
-        F.count(F.lit(1)).alias("total_events"),
-        F.min("created_at").alias("first_seen_at"),
-        F.max("created_at").alias("last_active_at"),
+        *[(name, F.max(flag(t == F.lit(et))), F.max) for name, et in FLAG_TYPES],
+        *[(name, F.count_if(t == F.lit(et)), F.sum) for name, et in COUNT_TYPES],
+        ("total_events", F.count(F.lit(1)), F.sum),
+        ("first_seen_at", F.min("created_at"), F.min),
+        ("last_active_at", F.max("created_at"), F.max),
     ]
 
 
 def user_activity(ev: DataFrame) -> DataFrame:
     """Per user: dimensions, presence flags, counts, first and last event time."""
-    return ev.groupBy("user_id").agg(*activity_aggregates())
+    return group_with_text_minima(ev, "user_id", DIMENSIONS, activity_parts())
 
 
 def merge_activity(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two partial per-user activity frames into one (same schema)."""
     both = a.select(*ACTIVITY_COLUMNS).unionByName(b.select(*ACTIVITY_COLUMNS))
-    return both.groupBy("user_id").agg(
-        *[F.min(d).alias(d) for d in DIMENSIONS],
-        *[F.max(name).alias(name) for name, _ in FLAG_TYPES],
-        *[F.sum(name).cast("long").alias(name) for name, _ in COUNT_TYPES],
-        F.sum("total_events").cast("long").alias("total_events"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_active_at").alias("last_active_at"),
-    )
+    return group_with_text_minima(both, "user_id", DIMENSIONS, [(n, merge(n), merge) for n, _, merge in activity_parts()])
 
 
 def latest_event_time(activity: DataFrame) -> Column:

@@ -44,13 +44,24 @@ class Derived:
     def funnel_base(self) -> DataFrame:
         return self._get("funnel_base", lambda: funnel.funnel_base(self.stg_events, self.cfg.funnel.steps))
 
+    @cached_property
+    def funnel_step_times(self) -> DataFrame:
+        """First time of each step per user, for analyses that ignore the dimensions.
+
+        Without the dimension minima this is a single hash aggregation; a
+        stored ``funnel_base`` already holds the times.
+        """
+        if "funnel_base" in self._overrides:
+            return self.funnel_base
+        return funnel.funnel_base(self.stg_events, self.cfg.funnel.steps, dims=())
+
     @cached_property
     def funnel_time_to_convert(self) -> DataFrame:
-        return self._get("funnel_time_to_convert", lambda: funnel.time_to_convert(self.funnel_base, self.cfg.funnel.steps))
+        return self._get("funnel_time_to_convert", lambda: funnel.time_to_convert(self.funnel_step_times, self.cfg.funnel.steps))
 
     @cached_property
     def funnel_ordered(self) -> DataFrame:
-        return self._get("funnel_ordered", lambda: funnel.funnel_ordered(self.funnel_base, self.cfg.funnel.steps))
+        return self._get("funnel_ordered", lambda: funnel.funnel_ordered(self.funnel_step_times, self.cfg.funnel.steps))
 
     @cached_property
     def funnel_strict(self) -> DataFrame:

@@ -78,7 +78,7 @@ def funnel_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 def funnel_by_cohort_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The funnel per weekly signup cohort, from one per-user aggregate."""
     d = derived(spark, tables_dir)
-    base = funnel.funnel_base(d.stg_events, extra=[F.min("event_date").alias("cohort_date")])
+    base = funnel.funnel_base(d.stg_events, dims=(), extra=[("cohort_date", F.min("event_date"), F.min)])
     strict = funnel.strict_from_base(base.withColumn("cohort_week", week_label("cohort_date")), keep=("cohort_week",))
     return funnel.funnel_metrics(strict, by=("cohort_week",))
 

@@ -22,13 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.config import DIMENSIONS, FUNNEL_STEPS
+from funnelcast.functions.grouping import Part, group_with_text_minima
 from funnelcast.operators.funnel import step_first_times
 from funnelcast.operators.kpis import weekly_user_flags
-from funnelcast.operators.users import COUNT_TYPES, FLAG_TYPES, activity_aggregates
+from funnelcast.operators.users import activity_parts
 
 
 def _fs(spark: SparkSession, path: str):
@@ -104,32 +105,20 @@ class AppendedTable:
 # Per-user partial aggregates ---------------------------------------------------
 
 
+def _user_parts(steps: Sequence[str]) -> list[Part]:
+    return [*activity_parts(), *step_first_times(steps), ("cohort_date", F.min("event_date"), F.min)]
+
+
 def user_partials(ev: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """Mergeable per-user aggregates of a batch of staged events."""
-    return ev.groupBy("user_id").agg(
-        *activity_aggregates(),
-        *step_first_times(steps),
-        F.min("event_date").alias("cohort_date"),
-    )
-
-
-def _user_merge_aggs(steps: Sequence[str] = FUNNEL_STEPS) -> list[Column]:
-    return [
-        *[F.min(d).alias(d) for d in DIMENSIONS],
-        *[F.max(name).alias(name) for name, _ in FLAG_TYPES],
-        *[F.sum(name).cast("long").alias(name) for name, _ in COUNT_TYPES],
-        F.sum("total_events").cast("long").alias("total_events"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_active_at").alias("last_active_at"),
-        *[F.min(f"ts_{s}").alias(f"ts_{s}") for s in steps],
-        F.min("cohort_date").alias("cohort_date"),
-    ]
+    return group_with_text_minima(ev, "user_id", DIMENSIONS, _user_parts(steps))
 
 
 def merge_user_partials(stored: DataFrame | None, batch: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """Merge a batch's per-user aggregates into the stored per-user table by user id."""
     both = batch if stored is None else stored.unionByName(batch)
-    return both.groupBy("user_id").agg(*_user_merge_aggs(steps))
+    merged = [(name, merge(name), merge) for name, _, merge in _user_parts(steps)]
+    return group_with_text_minima(both, "user_id", DIMENSIONS, merged)
 
 
 def week_user_flags(ev: DataFrame, a: str = "job_search", b: str = "job_apply") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +130,39 @@ def test_only_product_is_the_bounded_choice_grid(spark, sf001):
     assert plan.count("BroadcastNestedLoopJoin") + plan.count("CartesianProduct") <= 1
 
 
+def _sort_aggregates_over_raw_rows(plan: str) -> int:
+    """Sort aggregates with no hash aggregate below them, i.e. ones that sort input rows."""
+    nodes = []
+    for line in plan.splitlines():
+        m = re.match(r"^([\s:+\-|]*)(?:\*\(\d+\)\s*)?(\w+)", line)
+        if m:
+            nodes.append((len(m.group(1)), m.group(2)))
+    bad = 0
+    for i, (depth, name) in enumerate(nodes):
+        if name != "SortAggregate":
+            continue
+        below = []
+        for d, n in nodes[i + 1 :]:
+            if d <= depth:
+                break
+            below.append(n)
+        bad += "HashAggregate" not in below
+    return bad
+
+
+@pytest.mark.parametrize("name", ["funnel_base", "user_summary", "dropout_profiles", "funnel_by_dimension", "segment_comparison"])
+def test_per_user_text_minima_never_sort_the_log(spark, sf001, name):
+    # A text minimum in the per-user aggregate must not turn the event-level step into a sort.
+    assert _sort_aggregates_over_raw_rows(_plan(getattr(jobs, name)(spark, sf001))) == 0
+
+
+@pytest.mark.parametrize("name", ["funnel_metrics", "time_to_convert", "funnel_by_cohort_week"])
+def test_step_times_are_one_hash_aggregation(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "SortAggregate" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan)) == 1
+
+
 def test_latest_time_is_computed_once(spark, sf001):
     assert _plan(jobs.user_summary(spark, sf001)).count("Subquery subquery") == 1
 
