@@ -252,6 +252,64 @@ def _trimmed_histograms(long: DataFrame, q: float, bins: int, approx: bool, accu
     )
 
 
+def _exact_trimmed_histograms(long: DataFrame, q: float, bins: int) -> DataFrame:
+    """Exact trimmed histograms of ``(transition, v)`` rows in one pass over them.
+
+    Rows are first counted per distinct value (a map-side partial count;
+    gaps are rounded to a tenth, so this is bounded by the value range, the
+    same bound as the state of an exact percentile).  Over those counts, one
+    window per transition gives the running count, from which the linearly
+    interpolated quantile follows as in Spark's ``percentile`` (position
+    ``(n - 1) * q`` between the values at its floor and ceiling ranks); the
+    trimmed range and the bins follow from it.  Empty bins are filled from a
+    per-transition list of at most ``bins`` entries, so no input is read twice.
+    """
+    counted = long.groupBy("transition", "v").agg(F.count(F.lit(1)).alias("n"))
+    part = Window.partitionBy("transition")
+    upto = part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.select("*", F.sum("n").over(upto).alias("cum"), F.sum("n").over(part).alias("total"))
+    pos = (F.col("total") - 1).cast("double") * F.lit(q)
+    ranked = ranked.select(
+        "*",
+        F.min(F.when(F.col("cum") > F.floor(pos), F.col("v"))).over(part).alias("_vlo"),
+        F.min(F.when(F.col("cum") > F.ceil(pos), F.col("v"))).over(part).alias("_vhi"),
+        F.floor(pos).alias("_lo_rank"),
+        F.ceil(pos).alias("_hi_rank"),
+        pos.alias("_pos"),
+    )
+    interpolated = (F.col("_hi_rank") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo_rank")) * F.col("_vhi")
+    cut = F.when((F.col("_lo_rank") == F.col("_hi_rank")) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo").cast("double")).otherwise(
+        interpolated
+    )
+    kept = ranked.withColumn("cut", cut).where(F.col("v") <= F.col("cut"))
+    ranged = kept.select("*", F.min("v").over(part).alias("lo"), F.max("v").over(part).alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    same = F.col("hi") == F.col("lo")
+    binned = ranged.withColumn(
+        "bin", F.when(same, F.lit(0)).otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1)))
+    )
+    per_bin = binned.groupBy("transition", "bin").agg(
+        F.sum("n").alias("users"), F.first("lo").alias("lo"), F.first("hi").alias("hi")
+    )
+    per_transition = per_bin.groupBy("transition").agg(
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.map_from_entries(F.collect_list(F.struct("bin", "users"))).alias("_users")
+    )
+    grid = per_transition.select(
+        "transition",
+        "lo",
+        "hi",
+        "_users",
+        F.explode(F.when(same, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))).alias("bin"),
+    )
+    return grid.select(
+        "transition",
+        F.col("bin").cast("int").alias("bin"),
+        F.when(same, F.col("lo")).otherwise(F.col("lo") + F.col("bin") * width).alias("bin_start"),
+        F.when(same, F.col("lo")).otherwise(F.col("lo") + (F.col("bin") + 1) * width).alias("bin_end"),
+        F.coalesce(F.element_at("_users", F.col("bin")), F.lit(0)).cast("long").alias("users"),
+    )
+
+
 def _transition_values(ttc: DataFrame, names: Sequence[str], first: str) -> DataFrame:
     """Unpivot the chosen gaps of users whose first gap is positive into (transition, v) rows."""
     return (
@@ -281,8 +339,10 @@ def time_to_convert_histogram(
     transition = transition or names[0]
     if transition not in names:
         raise ValueError(f"unknown transition {transition!r}")
-    out = _trimmed_histograms(_transition_values(ttc, [transition], names[0]), q, bins, approx, accuracy)
-    return out if approx else out.drop("cut")
+    values = _transition_values(ttc, [transition], names[0])
+    if approx:
+        return _trimmed_histograms(values, q, bins, True, accuracy)
+    return _exact_trimmed_histograms(values, q, bins)
 
 
 def time_to_convert_histograms(
@@ -295,7 +355,7 @@ def time_to_convert_histograms(
     """
     names = transition_names(steps)
     minutes = [n for n in names if n.startswith("mins_")]
-    return _trimmed_histograms(_transition_values(ttc, minutes, names[0]), q, bins, False, 10_000).drop("cut")
+    return _exact_trimmed_histograms(_transition_values(ttc, minutes, names[0]), q, bins)
 
 
 def dropout_stages(steps: Sequence[str] = FUNNEL_STEPS) -> list[tuple[str, str, str]]:
