@@ -29,7 +29,10 @@ def group_with_text_minima(df: DataFrame, key: str, texts: Sequence[str], parts:
     if not texts:
         return df.groupBy(key).agg(*[agg.alias(name) for name, agg, _ in parts])
     combos = df.groupBy(key, *texts).agg(*[agg.alias(name) for name, agg, _ in parts])
+    # min_by(t, t) is min(t).  Spelled plain, Catalyst would drop the first
+    # level whenever only the minima are used (a distinct under aggregates
+    # that ignore duplicates), and the sort over input rows would return.
     return combos.groupBy(key).agg(
-        *[F.min(t).alias(t) for t in texts],
+        *[F.min_by(t, t).alias(t) for t in texts],
         *[merge(name).alias(name) for name, _, merge in parts],
     )

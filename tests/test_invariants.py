@@ -150,7 +150,9 @@ def _sort_aggregates_over_raw_rows(plan: str) -> int:
     return bad
 
 
-@pytest.mark.parametrize("name", ["funnel_base", "user_summary", "dropout_profiles", "funnel_by_dimension", "segment_comparison"])
+@pytest.mark.parametrize(
+    "name", ["funnel_base", "user_summary", "dropout_profiles", "funnel_by_dimension", "segment_comparison", "dimension_values", "cohort_retention_by_source"]
+)
 def test_per_user_text_minima_never_sort_the_log(spark, sf001, name):
     # A text minimum in the per-user aggregate must not turn the event-level step into a sort.
     assert _sort_aggregates_over_raw_rows(_plan(getattr(jobs, name)(spark, sf001))) == 0
