@@ -209,19 +209,14 @@ def avg_time_to_convert(ttc: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
     return ttc.agg(*aggs)
 
 
-def _trimmed_histograms(long: DataFrame, q: float, bins: int, approx: bool, accuracy: int) -> DataFrame:
-    """Histograms of ``(transition, v)`` rows, each trimmed at its own ``q`` quantile.
-
-    Spark's exact ``percentile`` keeps one counter per distinct value and
-    merges partial states, and the gaps are rounded to a tenth, so its state
-    is bounded by the value range rather than by the number of users.  The
-    per-transition cut and range frames have one row per transition and are
-    broadcast.
+def _approx_trimmed_histograms(long: DataFrame, q: float, bins: int, accuracy: int) -> DataFrame:
+    """Histograms of ``(transition, v)`` rows, each trimmed at its approximate ``q`` quantile.
+
+    ``percentile_approx`` keeps a sketch of at most about ``accuracy``
+    entries per transition, whatever the value range.  The per-transition cut
+    and range frames have one row per transition and are broadcast.
     """
-    if approx:
-        cut = F.percentile_approx("v", q, accuracy).cast("double")
-    else:
-        cut = F.percentile("v", q)
+    cut = F.percentile_approx("v", q, accuracy).cast("double")
     cuts = long.groupBy("transition").agg(cut.alias("cut"))
     kept = long.join(F.broadcast(cuts), "transition").where(F.col("v") <= F.col("cut"))
     stats = kept.groupBy("transition").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
@@ -341,7 +336,7 @@ def time_to_convert_histogram(
         raise ValueError(f"unknown transition {transition!r}")
     values = _transition_values(ttc, [transition], names[0])
     if approx:
-        return _trimmed_histograms(values, q, bins, True, accuracy)
+        return _approx_trimmed_histograms(values, q, bins, accuracy)
     return _exact_trimmed_histograms(values, q, bins)
 
 
