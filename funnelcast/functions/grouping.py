@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # An aggregate output: its name, the aggregate over input rows, and how two
@@ -36,3 +36,19 @@ def group_with_text_minima(df: DataFrame, key: str, texts: Sequence[str], parts:
         *[F.min_by(t, t).alias(t) for t in texts],
         *[merge(name).alias(name) for name, _, merge in parts],
     )
+
+
+def quantile_from_counts(value: str, cum: str, total: str, part: WindowSpec, q: float) -> Column:
+    """Exact ``q`` quantile of a group whose distinct values carry running counts.
+
+    Over rows of one group ordered by ``value``, ``cum`` is the number of
+    values up to and including this row and ``total`` the group's count.  The
+    result is the one Spark's ``percentile`` gives: position ``(total - 1) * q``,
+    linearly interpolated between the values at its floor and ceiling ranks.
+    """
+    pos = (F.col(total) - 1).cast("double") * F.lit(q)
+    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+    v_lo = F.min(F.when(F.col(cum) > lo_rank, F.col(value))).over(part)
+    v_hi = F.min(F.when(F.col(cum) > hi_rank, F.col(value))).over(part)
+    interpolated = (hi_rank - pos) * v_lo + (pos - lo_rank) * v_hi
+    return F.when((lo_rank == hi_rank) | (v_lo == v_hi), v_lo.cast("double")).otherwise(interpolated)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.config import DIMENSIONS, FUNNEL_STEPS
 from funnelcast.functions.exprs import band, flag, mean_of_rounded, pct, round_ratio, seconds_between
-from funnelcast.functions.grouping import Part, group_with_text_minima
+from funnelcast.functions.grouping import Part, group_with_text_minima, quantile_from_counts
 
 # Short names of the default steps, used to name the time-to-convert gaps.
 STEP_SHORT_NAMES = {
@@ -263,19 +263,7 @@ def _exact_trimmed_histograms(long: DataFrame, q: float, bins: int) -> DataFrame
     part = Window.partitionBy("transition")
     upto = part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.select("*", F.sum("n").over(upto).alias("cum"), F.sum("n").over(part).alias("total"))
-    pos = (F.col("total") - 1).cast("double") * F.lit(q)
-    ranked = ranked.select(
-        "*",
-        F.min(F.when(F.col("cum") > F.floor(pos), F.col("v"))).over(part).alias("_vlo"),
-        F.min(F.when(F.col("cum") > F.ceil(pos), F.col("v"))).over(part).alias("_vhi"),
-        F.floor(pos).alias("_lo_rank"),
-        F.ceil(pos).alias("_hi_rank"),
-        pos.alias("_pos"),
-    )
-    interpolated = (F.col("_hi_rank") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo_rank")) * F.col("_vhi")
-    cut = F.when((F.col("_lo_rank") == F.col("_hi_rank")) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo").cast("double")).otherwise(
-        interpolated
-    )
+    cut = quantile_from_counts("v", "cum", "total", part, q)
     kept = ranked.withColumn("cut", cut).where(F.col("v") <= F.col("cut"))
     ranged = kept.select("*", F.min("v").over(part).alias("lo"), F.max("v").over(part).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.config import LtvConfig
 from funnelcast.functions.exprs import band, round_ratio
+from funnelcast.functions.grouping import quantile_from_counts
 
 LTV_COLUMNS = (
     "user_id",
@@ -84,12 +85,14 @@ def revenue_at_risk(ltv: DataFrame) -> DataFrame:
 def ltv_distribution(ltv: DataFrame, by: str = "engagement_segment", approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Box-plot statistics of estimated LTV per group.
 
-    Quartiles are exact linear interpolations (Spark keeps one counter per
-    distinct value, and LTV takes few distinct values), or with ``approx``
-    values of the group whose rank is within about ``1/accuracy``.  Whiskers
-    need the fences, so the per-group quartiles (one row per group) are
-    broadcast back to the values.
+    Quartiles are exact linear interpolations, read from running counts of
+    the distinct LTV values (few), or with ``approx`` values of the group
+    whose rank is within about ``1/accuracy``.  For the approximate variant
+    the whiskers need the fences, so its per-group quartiles (one row per
+    group) are broadcast back to the values.
     """
+    if not approx:
+        return _exact_ltv_distribution(ltv, by)
     v = F.col("estimated_ltv_usd")
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     q = F.percentile_approx(v, probs, accuracy) if approx else F.percentile(v, probs)
@@ -121,3 +124,36 @@ def ltv_distribution(ltv: DataFrame, by: str = "engagement_segment", approx: boo
         )
     )
     return stats.join(whiskers, by, "left")
+
+
+def _exact_ltv_distribution(ltv: DataFrame, by: str) -> DataFrame:
+    """Exact box-plot statistics in one pass over the per-user rows.
+
+    Users are counted per group and distinct LTV (a partial count; LTV takes
+    few values).  One window per group gives running counts, hence the
+    quartiles (as Spark's ``percentile`` computes them) and the fences; one
+    grouped aggregate over those rows gives every statistic, so the users
+    are read once.
+    """
+    counted = ltv.groupBy(by, F.col("estimated_ltv_usd").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    part = Window.partitionBy(by)
+    upto = part.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = F.when(F.col("v").isNotNull(), F.col("c")).otherwise(F.lit(0))
+    ranked = counted.select("*", F.sum(present).over(upto).alias("cum"), F.sum(present).over(part).alias("total"))
+    quartiles = ranked.select(
+        "*",
+        *[quantile_from_counts("v", "cum", "total", part, p).alias(name) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))],
+    )
+    iqr = F.col("q3") - F.col("q1")
+    lo, hi = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
+    return quartiles.groupBy(by).agg(
+        F.sum("c").alias("n"),
+        F.min("v").alias("min_ltv"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.max("v").alias("max_ltv"),
+        (F.sum(F.col("v").cast("long") * F.col("c")) / F.sum(present)).alias("mean_ltv"),
+        F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
+    )

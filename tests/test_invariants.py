@@ -165,7 +165,7 @@ def test_step_times_are_one_hash_aggregation(spark, sf001, name):
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["time_to_convert_histograms", "time_to_convert_histogram", "funnel_by_dimension"])
+@pytest.mark.parametrize("name", ["time_to_convert_histograms", "time_to_convert_histogram", "funnel_by_dimension", "ltv_distribution"])
 def test_log_is_read_once(spark, sf001, name):
     # A plan that has already run (the persisted cube) also prints its initial form; count the final one.
     final = _plan(getattr(jobs, name)(spark, sf001)).split("== Initial Plan ==")[0]
