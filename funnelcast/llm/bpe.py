@@ -19,12 +19,13 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from funnelcast.llm.words import BLANKS, slices, span_hashes, text_bytes
@@ -232,10 +233,39 @@ class Codec:
         return self.bytes.joined(ids).decode("utf-8", errors="replace")
 
 
+class CompiledCodec(Codec):
+    """The same tokens from a compiled encoder, for jobs that only need ids.
+
+    For vocabularies whose ids follow the order of their merges.
+    """
+
+    def __init__(self, source: str):
+        super().__init__(source)
+        ranks = {self.bytes.joined(np.array([i])): i for i in range(len(self.bytes.size)) if i not in self.special.values()}
+        self._compiled = tiktoken.Encoding("vocabulary", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # A word with its space stands apart from whatever is before it, so all of these can be encoded at once.
+        apart = [x[:1] == b" " and x[1:2] not in _BLANK for x in texts]
+        ids = self._compiled.encode_to_numpy(b"".join(compress(texts, apart)).decode()).astype(np.uint32)
+        ends = np.searchsorted(np.cumsum(self.bytes.size[ids]), np.cumsum([len(x) for x in compress(texts, apart)]), side="right")
+        rest = [self._compiled.encode_ordinary(x.decode()) for x, a in zip(texts, apart, strict=True) if not a]
+        size = np.zeros(len(texts), dtype=np.int64)
+        apart = np.array(apart, dtype=bool)
+        size[apart], size[~apart] = np.diff(ends, prepend=0), [len(x) for x in rest]
+        tokens = np.empty(int(size.sum()), dtype=np.uint32)
+        own = np.repeat(apart, size)
+        tokens[own], tokens[~own] = ids, np.fromiter(chain.from_iterable(rest), np.uint32)
+        return tokens, size
+
+
+_BLANK = {b"", *(bytes([b]) for b in BLANKS)}
+
+
 @lru_cache(maxsize=2)
-def codec(source: str) -> Codec:
+def codec(source: str, kind: type[Codec] = Codec) -> Codec:
     """The codec of a tokenizer file's text, built once per worker."""
-    return Codec(source)
+    return kind(source)
 
 
 def encode_documents(docs: DataFrame, text: str = "text", tokenizer: str | None = None, ids: bool = False) -> DataFrame:

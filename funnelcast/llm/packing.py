@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from funnelcast.llm.bpe import codec, tokenizer_json
+from funnelcast.llm.bpe import CompiledCodec, codec, tokenizer_json
 from funnelcast.llm.words import slices
 
 #: Windows that are balanced together.
@@ -133,7 +133,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", capacity:
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(source.value)
+        bpe = codec(source.value, CompiledCodec)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
