@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import bpe, exact_dedup, lines, packing
+from funnelcast.llm import bpe, exact_dedup, language, lines, packing, resampling, url_filter
+from funnelcast.session import fresh_dir
+
+#: Verdict, host and start of path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +49,38 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each token of the documents lies in training sequences of 1024 tokens."""
     pieces = packing.pack(table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that a third of them is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = table(spark, folder, "documents")
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_sample(spark: SparkSession, folder: str, targets: int = 20_000) -> DataFrame:
+    """Which documents to train on: a sample weighted by likeness to those labelled good.
+
+    The target model is fitted on at most ``targets`` good documents, those
+    with the smallest hashes of their ids.  The share of all documents that is
+    kept is the share of good ones among the labelled.
+    """
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
+    share = labels.agg(F.avg(good.cast("int"))).first()[0]
+    chosen = labels.where(good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(targets)
+    weighted = resampling.weigh(docs, docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    stored = fresh_dir(spark, "weights")
+    weighted.write.parquet(stored)
+    return resampling.resample(spark.read.parquet(stored), 1.0 if share is None else share, sharpness=500.0)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page, by fixed rules or by what is known of its host.
+
+    A page counts as bad when the label with its id says that it is of low quality or toxic.
+    """
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    outcomes = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
+    return url_filter.judge(table(spark, folder, "pages"), outcomes, URL_RULES)

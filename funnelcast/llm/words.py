@@ -20,6 +20,7 @@ LONG_WORD = 512
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(BLANKS)] = False
+_IS_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 _AS_IS = np.arange(256, dtype=np.uint8)
 _LOWER = _AS_IS.copy()
 _LOWER[65:91] += 32
@@ -78,9 +79,10 @@ class Words:
     ``i`` are ``bounds[i]`` up to ``bounds[i + 1]``.
     """
 
-    def __init__(self, column: pa.ChunkedArray | pa.Array, lower: bool = False):
+    def __init__(self, column: pa.ChunkedArray | pa.Array, lower: bool = False, letters: bool = False):
+        """``lower`` makes A-Z count as a-z; ``letters`` also ends words at ASCII characters other than letters."""
         self.data, offsets = text_bytes(column)
-        inside = _IS_WORD[self.data]
+        inside = (_IS_LETTER if letters else _IS_WORD)[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
