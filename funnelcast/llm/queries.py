@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import bpe, exact_dedup, language, lines, packing, resampling, url_filter
+from funnelcast.llm import bpe, exact_dedup, language, lines, near_dedup, packing, resampling, substrings, url_filter
 from funnelcast.session import fresh_dir
 
 #: Verdict, host and start of path.
@@ -84,3 +84,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     outcomes = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
     return url_filter.judge(table(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90 % of their three-word sequences with another member."""
+    return near_dedup.similar_documents(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words that an earlier one has too, as counts and a hash of what is left."""
+    out = substrings.drop_shared_passages(table(spark, folder, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
