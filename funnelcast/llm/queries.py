@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import bpe, exact_dedup, language, lines, near_dedup, packing, resampling, substrings, url_filter
+from funnelcast.llm import bpe, embeddings, exact_dedup, language, lines, near_dedup, packing, resampling, substrings, url_filter
 from funnelcast.session import fresh_dir
 
 #: Verdict, host and start of path.
@@ -95,3 +95,8 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 13 words that an earlier one has too, as counts and a hash of what is left."""
     out = substrings.drop_shared_passages(table(spark, folder, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label that have a cosine of 0.98 or more to another member."""
+    return embeddings.near_duplicates(table(spark, folder, "embeddings"))
