@@ -88,12 +88,13 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id
     shards = usable.groupBy("label", "size").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     dealt = usable.join(shards, ["label", "size"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("shards")).cast("int"))
     kind = rows.schema["label"].dataType.simpleString()
+    keys = ["label", "size", "shard"]
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
-    def build(key: tuple, table: pa.Table) -> pa.Table:
+    def build(table: pa.Table) -> pa.Table:
         ids, exact = _arrays(table)
         graph = pickle.dumps((ids, exact, Graph(exact.astype(np.float32))))
-        return pa.table({"label": [key[0].as_py()], "size": [key[1].as_py()], "shard": [key[2].as_py()], "shards": table["shards"][:1], "graph": pa.array([graph], pa.binary())})
+        return table.slice(0, 1).select([*keys, "shards"]).append_column("graph", pa.array([graph], pa.binary()))
 
     def query(table: pa.Table, shard: pa.Table) -> pa.Table:
         ids, exact = _arrays(table)
@@ -110,7 +111,6 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id
                 group[np.isin(group, roots)] = roots[0]
         return pa.table({"vec_id": everyone, "n_links": count, "with_id": everyone[group]})
 
-    keys = ["label", "size", "shard"]
     graphs = dealt.withColumnRenamed("part", "shard").groupBy(*keys).applyInArrow(build, f"label {kind}, size int, shard int, shards int, graph binary")
     asked = dealt.withColumn("shard", every).groupBy(*keys, "part")
     found = asked.cogroup(graphs.withColumn("part", every).groupBy(*keys, "part")).applyInArrow(query, "vec_id long, n_links long, with_id long").checkpoint()
