@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from funnelcast.llm.words import Words, row_of, slices
 
 UNKNOWN = "und"
+#: Stands before letter sequences, so that they aren't taken for words.
+MARK = "\0"
 LONGEST = 4
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Words whose scores a worker remembers.
@@ -30,20 +32,24 @@ EVIDENCE = 20
 class Model:
     """Log frequencies by language of words and letter sequences."""
 
-    def __init__(self, languages: list[str], counts: dict[str, np.ndarray], totals: np.ndarray):
+    def __init__(self, languages: list[str], keys: list[str], counts: np.ndarray):
+        """``counts`` has a row for each word or marked sequence and a column for each language."""
         self.languages = languages
-        self._logs = {k: np.log((v + 0.5) / (totals[len(k) if k[:1] == "\0" else 0] + 1)) for k, v in counts.items()}
+        self._at = {k: i for i, k in enumerate(keys)}
+        length = np.array([len(k) - 1 if k[:1] == MARK else 0 for k in keys], dtype=int)
+        totals = np.stack([counts[length == n].sum(axis=0) for n in range(LONGEST + 1)])
+        self._logs = np.log((counts + 0.5) / (totals[length] + 1))
         self._seen: dict[bytes, np.ndarray | None] = {}
 
     def _word(self, word: str) -> np.ndarray:
-        found = self._logs.get(word)
+        found = self._at.get(word)
         if found is not None:
-            return found
+            return self._logs[found]
         padded = f" {word} "
         for n in range(min(LONGEST, len(padded)), 0, -1):
-            parts = [x for i in range(len(padded) - n + 1) if (x := self._logs.get("\0" + padded[i : i + n])) is not None]
+            parts = [x for i in range(len(padded) - n + 1) if (x := self._at.get(MARK + padded[i : i + n])) is not None]
             if parts:
-                return np.mean(parts, axis=0)
+                return self._logs[parts].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def score(self, raw: bytes) -> np.ndarray | None:
@@ -62,10 +68,10 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _sequences(word: Column, n: int) -> Column:
-    """All sequences of ``n`` letters of a word with a space at each end, marked by a NUL."""
+    """All sequences of ``n`` letters of a word with a space at each end, marked."""
     padded = F.concat(F.lit(" "), word, F.lit(" "))
     starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - (n - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.concat(F.lit("\0"), F.substring(padded, i, F.lit(n))))
+    return F.transform(starts, lambda i: F.concat(F.lit(MARK), F.substring(padded, i, F.lit(n))))
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id", per_language: int = 1000, words: int = 40_000) -> Model:
@@ -82,23 +88,18 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", order: st
     counts = _word_counts(known.join(F.broadcast(chosen.select("id").distinct()), "id")).cache()
     grams = counts.select("lang", "n", F.explode(F.concat(*[_sequences(F.col("key"), n) for n in range(1, LONGEST + 1)])).alias("key"))
     grams = grams.groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()
-    gram_totals = grams.groupBy("lang", F.length("key").alias("size")).agg(F.sum("n").alias("n")).collect()
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "key")
     frequent = [d.withColumn("_at", F.row_number().over(top)).where(F.col("_at") <= words).drop("_at").select("lang", "key", "n").collect() for d in (counts, grams)]
     counts.unpersist()
 
-    languages = sorted(r["lang"] for r in totals)
+    rows = [r for part in frequent for r in part]
+    languages = sorted({r["lang"] for r in rows})
     at = {x: i for i, x in enumerate(languages)}
-    size = np.zeros((LONGEST + 2, len(languages)))
-    for r in totals:
-        size[0, at[r["lang"]]] = r["n"]
-    for r in gram_totals:
-        size[r["size"], at[r["lang"]]] = r["n"]
-    table: dict[str, np.ndarray] = {}
-    for r in (r for rows in frequent for r in rows):
-        table.setdefault(r["key"], np.zeros(len(languages)))[at[r["lang"]]] = r["n"]
-    return Model(languages, table, size)
+    keys = {k: i for i, k in enumerate(dict.fromkeys(r["key"] for r in rows))}
+    table = np.zeros((len(keys), len(languages)))
+    for r in rows:
+        table[keys[r["key"]], at[r["lang"]]] = r["n"]
+    return Model(languages, list(keys), table)
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -94,7 +94,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 13 words that an earlier one has too, as counts and a hash of what is left."""
     out = substrings.drop_shared_passages(table(spark, folder, "documents"))
-    return out.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.btrim(exact_dedup.normalised(F.col("text")), F.lit(" "))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ extended to the full window and compared.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,10 +49,10 @@ def _ids(table: pa.Table) -> np.ndarray:
 def drop_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
     """Remove each word that a window of ``window`` words covers which also starts in a document with a smaller id.
 
-    Returns ``doc_id``, ``text`` (the remaining words joined by one space),
-    ``n_words`` (before) and ``n_removed``.  Windows are judged on the input,
-    and repeats within a document stay.  A document that loses no word gets
-    the same form.  Null and empty texts have no words and become empty.  Ids
+    Returns ``doc_id``, ``text``, ``n_words`` (before) and ``n_removed``.
+    Windows are judged on the input, and repeats within a document stay.  What
+    is left on both sides of a removed passage is joined by a space; a document
+    that loses no word keeps its text as it is.  Null texts become empty.  Ids
     must be unique; a row without an id counts as the last one.
     """
     size = window - PERIOD + 1
@@ -99,10 +101,15 @@ def drop_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         np.add.at(edge, starts + window, -1)
         stays = np.cumsum(edge)[:-1] == 0
         raw = words.data.tobytes()
-        start, end, bounds = words.start.tolist(), words.end.tolist(), words.bounds.tolist()
+        turns = np.flatnonzero(np.diff(stays.astype(np.int8), prepend=0) != 0)
         texts = []
-        for a, b in zip(bounds, bounds[1:], strict=False):
-            texts.append(b" ".join([raw[start[i] : end[i]] for i in (np.flatnonzero(stays[a:b]) + a).tolist()]).decode())
+        for i, (a, b) in enumerate(pairwise(words.bounds.tolist())):
+            if stays[a:b].all():
+                texts.append(raw[words.offsets[i] : words.offsets[i + 1]].decode())
+                continue
+            cuts = [a, *turns[slice(*np.searchsorted(turns, (a + 1, b)))].tolist(), b]
+            runs = [raw[words.start[x] : words.end[y - 1]] for x, y in pairwise(cuts) if stays[x]]
+            texts.append(b" ".join(runs).decode())
         gone = np.concatenate([[0], np.cumsum(~stays)])[words.bounds]
         return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()), "n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(np.diff(gone), pa.int64())})
 

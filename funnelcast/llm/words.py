@@ -76,22 +76,23 @@ class Words:
     """Words of a text column, in order.
 
     ``start`` and ``end`` are byte positions in ``data``; the words of row
-    ``i`` are ``bounds[i]`` up to ``bounds[i + 1]``.
+    ``i`` are ``bounds[i]`` up to ``bounds[i + 1]``, and its bytes are
+    ``offsets[i]`` up to ``offsets[i + 1]``.
     """
 
     def __init__(self, column: pa.ChunkedArray | pa.Array, lower: bool = False, letters: bool = False):
         """``lower`` makes A-Z count as a-z; ``letters`` also ends words at ASCII characters other than letters."""
-        self.data, offsets = text_bytes(column)
+        self.data, self.offsets = text_bytes(column)
         inside = (_IS_LETTER if letters else _IS_WORD)[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
-        cuts = offsets[1:-1]
+        cuts = self.offsets[1:-1]
         cuts = cuts[(cuts > 0) & (cuts < len(self.data))]
         first[cuts] = inside[cuts]
         last[cuts - 1] = inside[cuts - 1]
         self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        self.bounds = np.searchsorted(self.start, offsets)
+        self.bounds = np.searchsorted(self.start, self.offsets)
         self.lower = lower
 
     @property
