@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.session import stored
+
 
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -19,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     steps, which takes about the logarithm of the longest path in rounds.  Each
     round is one row per link and is stored in the checkpoint folder.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _state(links)
     while state[0]:
         # Large star: the larger neighbours of each id are linked to its smallest one.
@@ -29,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         # Small star: an id and its smaller neighbours are linked to the smallest of them.
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-        links = small.checkpoint()
+        links = stored(small)
         before, state = state, _state(links)
         if state == before:
             break

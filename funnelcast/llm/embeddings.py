@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.components import components
 from funnelcast.llm.small_world import BATCH, Graph
+from funnelcast.session import stored
 
 #: Vectors to a shard, at most about.
 SHARD = 16_384
@@ -98,13 +99,13 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id
 
     def query(table: pa.Table, shard: pa.Table) -> pa.Table:
         ids, exact = _arrays(table)
-        there, stored, graph = pickle.loads(shard["graph"][0].as_py())
+        there, exact_there, graph = pickle.loads(shard["graph"][0].as_py())
         everyone = np.union1d(ids, there)
         here, other = np.searchsorted(everyone, ids), np.searchsorted(everyone, there)
         group = np.arange(len(everyone))
         count = np.zeros(len(everyone), dtype=np.int64)
         for i, near in enumerate(neighbours(exact, graph, cosine)):
-            near = near[(stored[near] @ exact[i] >= cosine) & (there[near] != ids[i])]
+            near = near[(exact_there[near] @ exact[i] >= cosine) & (there[near] != ids[i])]
             count[here[i]] = len(near)
             roots = np.unique(group[np.append(other[near], here[i])])
             if len(roots) > 1:
@@ -113,7 +114,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id
 
     graphs = dealt.withColumnRenamed("part", "shard").groupBy(*keys).applyInArrow(build, f"label {kind}, size int, shard int, shards int, graph binary")
     asked = dealt.withColumn("shard", every).groupBy(*keys, "part")
-    found = asked.cogroup(graphs.withColumn("part", every).groupBy(*keys, "part")).applyInArrow(query, "vec_id long, n_links long, with_id long").checkpoint()
+    found = stored(asked.cogroup(graphs.withColumn("part", every).groupBy(*keys, "part")).applyInArrow(query, "vec_id long, n_links long, with_id long"))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("with_id").alias("b")))
     joined = rows.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")

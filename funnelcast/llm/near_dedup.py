@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from funnelcast.llm import recurring
 from funnelcast.llm.components import components
 from funnelcast.llm.words import Words, mixed, sequence_hashes, window_starts
-from funnelcast.session import fresh_dir
+from funnelcast.session import fresh_dir, stored
 
 #: Sequences that one task compares at a time; larger groups are split and compared part by part.
 TASK = 4_000_000
@@ -131,7 +131,7 @@ def _joined(sets: DataFrame, percent: int) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     # The first set of a group is in each of its parts and holds together what resembles it.
     once = dealt.withColumn("part", F.explode(F.when(F.col("id") == F.col("component_id"), every).otherwise(F.array(own))))
-    links = _links(once, percent).where("a != b").checkpoint()
+    links = stored(_links(once, percent).where("a != b"))
     split = dealt.where("parts > 1")
     if split.isEmpty():
         return components(links)
@@ -184,9 +184,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     by_block = blocked.groupBy("block")
     # Counts stop at 65,535, as in a single block.
     again = recurring.combined(by_block.applyInArrow(counts, "bucket int, block int, keys binary, values binary"), COUNTS, np.add, lambda total, own: total > 1)
-    stored = fresh_dir(docs.sparkSession, "shingles")
-    by_block.cogroup(again.groupBy("block")).applyInArrow(sets, SETS).write.parquet(stored)
-    found = docs.sparkSession.read.parquet(stored)
+    place = fresh_dir(docs.sparkSession, "shingles")
+    by_block.cogroup(again.groupBy("block")).applyInArrow(sets, SETS).write.parquet(place)
+    found = docs.sparkSession.read.parquet(place)
 
     # Of equal sets only the first goes on.
     whole = found.where("shingles is not null")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.lines import LOWER, UPPER
+from funnelcast.session import stored
 
 #: Suffixes of two labels below which domains are registered; parameters of ``judge`` can replace them.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.au", "org.uk")
@@ -92,7 +93,7 @@ def reputations(pages: DataFrame, two_labels: Sequence[str] = TWO_LABEL_SUFFIXES
     domain, suffix = _levels(F.col("host"), two_labels)
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
-    hosts = hosts.withColumns({"domain": domain, "suffix": suffix}).checkpoint()
+    hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}))
     total = hosts.agg(*sums).first()
     overall = total["bad"] / total["n"] if total["n"] else 0.0
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(overall)))
