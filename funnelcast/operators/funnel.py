@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.config import DIMENSIONS, FUNNEL_STEPS
 from funnelcast.functions.exprs import band, flag, mean_of_rounded, pct, round_ratio, seconds_between
 from funnelcast.functions.grouping import Part, group_with_text_minima, quantile_from_counts
+from funnelcast.session import stored
 
 # Short names of the default steps, used to name the time-to-convert gaps.
 STEP_SHORT_NAMES = {
@@ -30,9 +30,6 @@ STEP_SHORT_NAMES = {
     "interview_invite": "invite",
 }
 
-# Most distinct values a funnel filter may offer per dimension.
-MAX_FILTER_CHOICES = 10_000
-
 
 def _ts(step: str) -> str:
     return f"ts_{step}"
@@ -397,15 +394,9 @@ def funnel_by_dimension(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
 
     One ``cube`` over the per-user strict flags gives the counts of every
     combination that has users, and also lists every device and source value
-    (its single-dimension cells).  The choice grid, each value plus "absent"
-    on both sides, is the product of those two lists; their sizes are checked
-    first, so the product is bounded by ``(MAX_FILTER_CHOICES + 1) ** 2``
-    rows however many users there are.  Choices without users keep six rows
-    with NULL counts.
-
-    The cube result (one row per cell, a handful of rows) is persisted: the
-    size check and the two choice lists are read from it, so the event log is
-    aggregated once.
+    (its single-dimension cells).  It is stored, as the choice grid, each value
+    plus "absent" on both sides, is the product of those two lists.  Choices
+    without users keep a row per step with NULL counts.
     """
     strict = strict_from_base(base, steps, keep=("device", "source"))
     n = len(steps)
@@ -417,19 +408,12 @@ def funnel_by_dimension(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
     # A NULL attribute is not a choice: drop cube cells grouped on a NULL value.
     cells = cubed.where(
         ~((F.col("gd") == 0) & F.col("device").isNull()) & ~((F.col("gs") == 0) & F.col("source").isNull())
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = cells.agg(
-        F.count_if((F.col("gd") == 0) & (F.col("gs") == 1)), F.count_if((F.col("gd") == 1) & (F.col("gs") == 0))
-    ).first()
-    if max(sizes) > MAX_FILTER_CHOICES:
-        cells.unpersist()
-        raise ValueError(f"{max(sizes)} distinct filter values, more than a filter can offer")
-    # Both lists are now known to hold at most MAX_FILTER_CHOICES values each.
-    spark = base.sparkSession
-    one_dim = cells.where((F.col("gd") + F.col("gs")) == 1).select("gd", F.coalesce("device", "source").alias("v")).collect()
-    devices = spark.createDataFrame([(r.v,) for r in one_dim if r.gd == 0] + [(None,)], "device_filter string")
-    sources = spark.createDataFrame([(r.v,) for r in one_dim if r.gd == 1] + [(None,)], "source_filter string")
-    grid = devices.crossJoin(F.broadcast(sources))
+    )
+    cells = stored(cells)
+    absent = base.sparkSession.range(1).select(F.lit(None).cast("string"))
+    devices = cells.where("gd = 0 and gs = 1").select(F.col("device").alias("device_filter")).union(absent)
+    sources = cells.where("gd = 1 and gs = 0").select(F.col("source").alias("source_filter")).union(absent)
+    grid = devices.crossJoin(sources)
     counts = cells.select(
         F.when(F.col("gd") == 0, F.col("device")).alias("d"),
         F.when(F.col("gs") == 0, F.col("source")).alias("s"),

@@ -19,7 +19,7 @@ from funnelcast.functions.exprs import month_label, week_label
 
 # Text accepted as an event time: a date, a space or T, HH:MM with optional
 # :SS, an optional fraction (dropped) and an optional Z or +-HH:MM offset.
-TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 REQUIRED = ("event_id", "user_id", "event_type", "created_at")
 NORMALISED = ("event_type", "device", "source")

@@ -35,8 +35,10 @@ def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows that staging drops, with the reason."""
-    return staging.staging_rejects(read_raw_events(spark, tables_dir))
+    """Store the raw rows that staging drops, with the reason, as a quarantine table and return it."""
+    path = fresh_dir(spark, "staging-rejects")
+    staging.staging_rejects(read_raw_events(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Funnel ----------------------------------------------------------------------

@@ -36,11 +36,18 @@ CHUNK_LINES = 1 << 16
 # comma also yields one empty match; it lies beyond every header field.
 FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+)(?:,|$)'
 
+# Whether a line leaves a quoted field open, if it begins outside or inside one.
+# A quote opens a field only at the field's start; any other one is text.
+_FIELDS = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+'
+_UNCLOSED = r'"(?:[^"]++|"")*+\z'
+OPENS_FROM_OUTSIDE = rf"^{_FIELDS}{_UNCLOSED}"
+OPENS_FROM_INSIDE = rf'^(?:[^"]++|"")*+(?:\z|"[^,]*+,{_FIELDS}{_UNCLOSED})'
+
 BOM = "﻿"
 
 
 def _clean(line: Column, line_no: Column) -> Column:
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
 
 
@@ -86,14 +93,21 @@ def records(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         _clean(F.col("line"), F.col("line_no")).alias("text"),
-    ).withColumn("_q", F.length("text") - F.length(F.regexp_replace("text", '"', "")))
-    with_quotes = _prefix(clean, "file_name", "line_no", "_q", "_qbefore", "sum", inclusive=False)
-    marked = with_quotes.withColumns(
-        {
-            "_inside": (F.col("_qbefore") % 2) == 1,
-            "_open_after": ((F.col("_qbefore") + F.col("_q")) % 2) == 1,
-        }
-    ).withColumn("_start", (~F.col("_inside")) & (F.col("text") != ""))
+    )
+    # A line sets the state, keeps it or flips it; so the state before a line
+    # is what the last line that set it left, and the flips since.
+    outside, inside = F.col("text").rlike(OPENS_FROM_OUTSIDE), F.col("text").rlike(OPENS_FROM_INSIDE)
+    judged = clean.withColumns({"_outside": outside, "_inside": inside})
+    judged = judged.withColumn("_flip", (F.col("_outside") & ~F.col("_inside")).cast("int"))
+    flipped = _prefix(judged, "file_name", "line_no", "_flip", "_flips", "sum", inclusive=True)
+    state = F.when(F.col("_outside") == F.col("_inside"), F.col("line_no") * 2 + (F.col("_outside").cast("int") + F.col("_flips")) % 2)
+    known = _prefix(flipped.withColumn("_set", state), "file_name", "line_no", "_set", "_last", "max", inclusive=False)
+    begins_inside = (F.coalesce(F.col("_last"), F.lit(0)) + F.col("_flips") - F.col("_flip")) % 2 == 1
+    marked = (
+        known.withColumn("_open_after", F.when(begins_inside, F.col("_inside")).otherwise(F.col("_outside")))
+        .withColumn("_inside", begins_inside)
+        .withColumn("_start", (~F.col("_inside")) & (F.col("text") != ""))
+    )
     kept = marked.where(F.col("_start") | F.col("_inside"))
     single = kept.where(F.col("_start") & ~F.col("_open_after")).select("file_name", "line_no", "text")
     multi_lines = kept.where(~(F.col("_start") & ~F.col("_open_after")))

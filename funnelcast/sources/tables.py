@@ -53,22 +53,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan of few input splits at least one partition per core.
-
-    A large log arrives as many files and splits, and is left alone; a log
-    held in one or two row groups would otherwise be staged by one or two
-    tasks, so it is dealt round-robin over the cluster's cores first.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
-        return df
-    return df.repartition(cores) if splits * 2 <= cores else df
-
-
 def read_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw event log of a tables folder, spread over the cores when it has few splits."""
-    return spread(read_table(spark, tables_dir, "raw_events"))
+    """The raw event log of a tables folder."""
+    return read_table(spark, tables_dir, "raw_events")

@@ -125,3 +125,19 @@ def test_files_split_into_many_blocks_keep_line_numbers(spark, sf001, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted(tuple(r) for r in read_event_csv_lines(read_table(spark, sf001, "event_csv_lines")).collect())
     assert got == want
+
+
+def _parsed(spark, *texts):
+    """Records of one made-up file with two columns."""
+    rows = [("f", i + 1, t) for i, t in enumerate(["event_id,city", *texts])]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    out = read_event_csv_lines(lines).orderBy("line_no").collect()
+    return [(r.line_no, r.event_id, r.city) for r in out]
+
+
+def test_a_quote_inside_a_field_is_text(spark):
+    assert _parsed(spark, 'e1,5" road', "e2,x", 'e3,"a') == [(2, "e1", '5" road'), (3, "e2", "x"), (4, "e3", '"a')]
+
+
+def test_a_quoted_line_break_joins_lines(spark):
+    assert _parsed(spark, 'e1,"a', '5"" b', 'c"', 'e2,"q""r"', "e3,z") == [(2, "e1", 'a\n5" b\nc'), (5, "e2", 'q"r'), (6, "e3", "z")]

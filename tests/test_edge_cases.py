@@ -34,6 +34,7 @@ def test_time_spellings(spark):
         "24/03/2024 10:15": None,
         "NaN": None,
         "tomorrow": None,
+        "2024-01-01 10:00:00+02:00\n": None,
         "1711000000": None,
         "0000-00-00 00:00:00": None,
         "": None,
@@ -169,3 +170,11 @@ def test_user_steps_compose(spark):
     activity = users.user_activity(staging.stage_events(raw(spark, rows)))
     r = activity.transform(users.user_recency).transform(users.lifecycle_flags).transform(users.user_scores).transform(users.engagement_tiers).first()
     assert (r["days_since_signup"], r["is_activated"], r["is_ghosted"], r["relevance_score"], r["engagement_segment"]) == (60.0, 1, 1, None, "low")
+
+
+def test_filter_choices_have_no_cap(spark):
+    rows = [ev(i, f"u{i}", "session_start", "2024-01-01 10:00:00", source=f"s{i}") for i in range(10_050)]
+    base = Derived.from_raw(raw(spark, rows)).funnel_base
+    out = funnel.funnel_by_dimension(base)
+    assert out.select("source_filter").distinct().count() == 10_051
+    assert out.count() == 2 * 10_051 * 6

@@ -165,11 +165,19 @@ def test_step_times_are_one_hash_aggregation(spark, sf001, name):
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["time_to_convert_histograms", "time_to_convert_histogram", "funnel_by_dimension", "ltv_distribution"])
+@pytest.mark.parametrize("name", ["time_to_convert_histograms", "time_to_convert_histogram", "ltv_distribution"])
 def test_log_is_read_once(spark, sf001, name):
-    # A plan that has already run (the persisted cube) also prints its initial form; count the final one.
-    final = _plan(getattr(jobs, name)(spark, sf001)).split("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet ", final)) == 1
+    assert len(re.findall(r"FileScan parquet ", _plan(getattr(jobs, name)(spark, sf001)))) == 1
+
+
+def test_filter_choices_read_the_log_once(spark, sf001, monkeypatch):
+    plans = []
+    store = funnel.stored
+    monkeypatch.setattr(funnel, "stored", lambda df: plans.append(_plan(df)) or store(df))
+    result = jobs.funnel_by_dimension(spark, sf001)
+    assert [p.count("FileScan parquet ") for p in plans] == [1]
+    assert _sort_aggregates_over_raw_rows(plans[0]) == 0
+    assert "FileScan parquet " not in _plan(result)
 
 
 def test_latest_time_is_computed_once(spark, sf001):
