@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from funnelcast.llm.words import Words, row_of, sequence_hashes, slices, window_starts
 
 FEATURES = 1 << 15
+PRIOR = 1000
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
@@ -47,8 +48,13 @@ def feature_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def log_ratio(target: np.ndarray, everything: np.ndarray) -> np.ndarray:
-    """Log ratio of the two models for each feature, with one count added to each."""
-    return np.log((target + 1) / (target.sum() + FEATURES)) - np.log((everything + 1) / (everything.sum() + FEATURES))
+    """Log ratio of the two models for each feature.
+
+    The target's counts are smoothed by ``PRIOR`` draws from everything, so
+    features that a small target can't tell anything about have a ratio near one.
+    """
+    overall = (everything + 1) / (everything.sum() + FEATURES)
+    return np.log((target + PRIOR * overall) / (target.sum() + PRIOR)) - np.log(overall)
 
 
 def gumbel(key: Column, seed: int) -> Column:
