@@ -1,21 +1,22 @@
 """Incremental refresh of the twenty derived tables as raw event files keep landing.
 
-Two streaming queries run to completion on every refresh (``availableNow``),
-each remembering in its own checkpoint which raw files it has processed:
-
-* the staging query appends each new batch of staged rows to
-  ``stg_events`` (partitioned by month) through the exactly-once file sink;
-* the state query merges each new batch into three state tables: the
-  per-user aggregates (versioned, merged by user id), the distinct active
-  user-days and the per-(week, user) search/apply flags (both appended per
-  batch), plus a ledger of raw, staged and rejected row counts per batch.
+One streaming query runs to completion on every refresh (``availableNow``) and
+remembers in its checkpoint which raw files it has processed.  Each batch of
+files is stored as staged rows, one folder of ``stg_events`` per batch, and as
+quarantined rows.  The stored staged rows then go into three state tables: the
+per-user aggregates (versioned, merged by user id), the distinct active
+user-days and the per-(week, user) search/apply flags (both appended per batch).
 
 The derived tables are then rebuilt from the state, whose size follows the
 number of users and active days rather than the number of events, and
 written over the previous ones.  Recency and churn are recomputed for every
 user from the latest event time, so users without new events are refreshed
-too.  A refresh stopped midway resumes from the checkpoints; a replayed batch
-rewrites its own state version or folder, so no raw row is counted twice.
+too.  A refresh stopped midway resumes from the checkpoint; a replayed batch
+rewrites its own folders, so no raw row is counted twice.
+
+A completed refresh appends one row to the run log.  It covers all batches since
+the last logged one, those of stopped refreshes included, and compares the raw
+rows read with the rows found in the stored tables.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from funnelcast.config import DEFAULT, Config
 from funnelcast.operators import staging
 from funnelcast.plans.rebuild import derived_from_state, read_run_log, write_all
 from funnelcast.sources import marts
-from funnelcast.streaming.jobs import raw_stream, run_to_end, start_batches, start_stage_events
+from funnelcast.streaming.jobs import raw_stream, run_to_end, start_batches
 from funnelcast.streaming.state import (
     AppendedTable,
     VersionedTable,
@@ -42,27 +43,47 @@ from funnelcast.streaming.state import (
 
 
 class RefreshState:
-    """The state folders of an incremental refresh."""
+    """The tables that an incremental refresh adds to batch by batch."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, dest: str):
         root = state_dir.rstrip("/")
+        self.staged = AppendedTable(spark, marts.mart_path(dest, "stg_events"), staging.STAGED_SCHEMA, ["event_month"])
+        self.rejected = AppendedTable(spark, f"{root}/rejected")
         self.users = VersionedTable(spark, f"{root}/users")
         self.days = AppendedTable(spark, f"{root}/user_days")
         self.flags = AppendedTable(spark, f"{root}/week_users")
-        self.ledger = AppendedTable(spark, f"{root}/ledger")
-        self.checkpoint_state = f"{root}/checkpoints/state"
-        self.checkpoint_stage = f"{root}/checkpoints/stage"
+        self.raw_counts = AppendedTable(spark, f"{root}/raw_counts")
+        self.logged = AppendedTable(spark, f"{root}/logged")
+        self.checkpoint = f"{root}/checkpoint"
 
     def on_batch(self, raw: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_events(raw)
+        self.staged.write(staging.stage_events(raw), batch_id)
+        self.rejected.write(staging.staging_rejects(raw), batch_id)
+        staged = self.staged.read(upto=batch_id, after=batch_id - 1)
         self.users.write(merge_user_partials(self.users.latest(before=batch_id), user_partials(staged)), batch_id)
         self.days.write(distinct_user_days(staged), batch_id)
         self.flags.write(week_user_flags(staged), batch_id)
-        counts = raw.agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("created_at").isNotNull()).alias("staged_rows"),
-        ).withColumn("rejected_rows", F.col("raw_rows") - F.col("staged_rows"))
-        self.ledger.write(counts, batch_id)
+        self.raw_counts.write(raw.agg(F.count(F.lit(1)).alias("raw_rows")), batch_id)
+
+    def log_run(self, spark: SparkSession, run_log_path: str, started: float) -> None:
+        """Append the run-log row for all batches that no earlier row covers.
+
+        The row is first noted beside the number of its last batch.  A note
+        counts only if the run log has its row, so a refresh stopped between
+        the two steps neither loses nor repeats a batch.
+        """
+        log = read_run_log(spark, run_log_path)
+        notes = self.logged.read()
+        last = notes and notes.join(log, ["run_id", "run_at"], "left_semi").agg(F.max("batch")).first()[0]
+        raw_counts = self.raw_counts.read(after=last)
+        if raw_counts is None:
+            marts.append_run(marts.audit_row(spark, log, 0, 0, started), run_log_path)
+            return
+        generated = raw_counts.agg(F.sum("raw_rows")).first()[0]
+        loaded = sum(t.count() for t in (self.staged.read(after=last), self.rejected.read(after=last)) if t is not None)
+        row = marts.audit_row(spark, log, generated, loaded, started)
+        self.logged.write(row, self.raw_counts.batches()[-1])
+        marts.append_run(row, run_log_path)
 
 
 def incremental_refresh(
@@ -76,25 +97,14 @@ def incremental_refresh(
 ) -> DataFrame:
     """Process raw files landed since the last refresh and bring the twenty tables up to date."""
     started = time.monotonic()
-    state = RefreshState(spark, state_dir)
-    done_before = state.ledger.batches()
-    last_done = done_before[-1] if done_before else None
-    run_to_end(start_stage_events(spark, landing_dir, marts.mart_path(dest, "stg_events"), state.checkpoint_stage, max_files_per_trigger))
-    run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), state.checkpoint_state, state.on_batch, True))
-    stg = spark.read.schema(staging.STAGED_SCHEMA).parquet(marts.mart_path(dest, "stg_events"))
+    state = RefreshState(spark, state_dir, dest)
+    run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), state.checkpoint, state.on_batch, True))
     user_state = state.users.latest()
     if user_state is None:
         raise LookupError("no batch has been processed yet")
+    stg = marts.read_mart(spark, dest, "stg_events", view=False)
     days = state.days.read().select("user_id", "event_date").distinct()
     d = derived_from_state(stg, user_state, days, merge_week_flags(state.flags.read()), cfg)
     counts = write_all(spark, d, dest)
-    ledger = state.ledger.read(after=last_done)
-    if ledger is None:
-        generated = loaded = 0
-    else:
-        row = ledger.agg(F.sum("raw_rows"), F.sum("staged_rows") + F.sum("rejected_rows")).first()
-        generated, loaded = int(row[0] or 0), int(row[1] or 0)
-    audit = marts.audit_row(spark, read_run_log(spark, run_log_path), generated, loaded, started)
-    marts.append_run(audit, run_log_path)
+    state.log_run(spark, run_log_path, started)
     return counts
-

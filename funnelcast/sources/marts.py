@@ -37,7 +37,8 @@ def write_mart(df: DataFrame, dest: str, name: str) -> str:
     path = mart_path(dest, name)
     writer = df.write.mode("overwrite")
     if name in PARTITIONS:
-        writer = writer.partitionBy(*PARTITIONS[name])
+        # One task per partition value, more for a large one, so that files stay few.
+        writer = df.hint("rebalance", *[F.col(c) for c in PARTITIONS[name]]).write.mode("overwrite").partitionBy(*PARTITIONS[name])
     writer.parquet(path)
     return path
 
@@ -60,11 +61,13 @@ def read_mart(spark: SparkSession, dest: str, name: str, view: bool = True) -> D
     Raises :class:`MartNotBuilt` when the table has not been written yet.
     """
     path = mart_path(dest, name)
-    # A batch write leaves _SUCCESS; a streaming file sink keeps _spark_metadata.
-    if not (_exists(spark, f"{path}/_SUCCESS") or _exists(spark, f"{path}/_spark_metadata")):
+    # A batch write leaves _SUCCESS, a streaming file sink _spark_metadata, and a refresh one folder per batch.
+    if not any(_exists(spark, f"{path}/{sign}") for sign in ("_SUCCESS", "_spark_metadata", "batch=0/_SUCCESS")):
         raise MartNotBuilt(f"table {name!r} has not been built in {dest}")
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     df = reader.parquet(path)
+    if name in SCHEMAS:
+        df = df.select(*SCHEMAS[name].fieldNames())
     if view:
         df.createOrReplaceTempView(name)
     return df

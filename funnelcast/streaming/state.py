@@ -84,22 +84,27 @@ class VersionedTable:
 class AppendedTable:
     """A table that each batch adds one folder of rows to."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema=None, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
 
     def batches(self) -> list[int]:
         return _numbered_children(self.spark, self.root, "batch")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        if self.partition_by:  # one task per partition value, more for a large one, so that files stay few
+            df = df.hint("rebalance", *[F.col(c) for c in self.partition_by])
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}", partitionBy=self.partition_by or None)
 
     def read(self, upto: int | None = None, after: int | None = None) -> DataFrame | None:
         ids = [b for b in self.batches() if (upto is None or b <= upto) and (after is None or b > after)]
         if not ids:
             return None
         paths = [f"{self.root}/batch={b}" for b in ids]
-        return self.spark.read.option("basePath", self.root).parquet(*paths)
+        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
+        return reader.option("basePath", self.root).parquet(*paths)
 
 
 # Per-user partial aggregates ---------------------------------------------------

@@ -114,7 +114,7 @@ def test_north_star_and_staging_streams(spark, sf0001, scratch):
 
 def test_replayed_batch_is_not_counted_twice(spark, sf0001, scratch):
     raw = read_raw_events(spark, sf0001)
-    state = incremental.RefreshState(spark, f"{scratch}/state")
+    state = incremental.RefreshState(spark, f"{scratch}/state", f"{scratch}/marts")
     state.on_batch(raw, 0)
     first = rows_of(state.users.read(0))
     state.on_batch(raw, 0)
@@ -134,12 +134,67 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001, scratch):
     assert rows_of(counts) == rows_of(full)
     for name in ("user_summary", "funnel_metrics", "cohort_retention", "north_star_metric", "ltv_cac_summary", "cohort_activity"):
         assert rows_of(marts.read_mart(spark, f"{scratch}/marts", name)) == rows_of(marts.read_mart(spark, f"{scratch}/full", name)), name
-    stg = spark.read.schema(staging.STAGED_SCHEMA).parquet(f"{scratch}/marts/stg_events")
+    stg = marts.read_mart(spark, f"{scratch}/marts", "stg_events")
+    assert stg.columns == staging.STAGED_SCHEMA.fieldNames()
     assert rows_of(stg) == rows_of(jobs.stage_events(spark, sf0001))
     runs = spark.read.parquet(log).orderBy("run_id").collect()[before:]
     assert len(runs) == n and sum(r["events_generated"] for r in runs) == read_raw_events(spark, sf0001).count()
 
 
+def test_stopped_refresh_is_logged_once_by_the_next(spark, sf0001, scratch, monkeypatch):
+    land, _ = landed(spark, sf0001, f"{scratch}/landing", 3)
+    log = copy_run_log(spark, sf0001, f"{scratch}/run_log")
+    before = spark.read.parquet(log).count()
+
+    def refresh():
+        incremental.incremental_refresh(spark, f"{scratch}/landing", f"{scratch}/marts", log, f"{scratch}/state")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    land(0)
+    for target, name in ((incremental, "write_all"), (marts, "append_run")):  # before the tables, then before the log
+        with monkeypatch.context() as patch:
+            patch.setattr(target, name, stop)
+            with pytest.raises(KeyboardInterrupt):
+                refresh()
+    land(1)
+    refresh()
+    refresh()  # nothing new
+    runs = spark.read.parquet(log).orderBy("run_id").collect()[before:]
+    assert [r["events_generated"] for r in runs] == [spark.read.parquet(f"{scratch}/landing").count(), 0]
+    assert [r["status"] for r in runs] == ["success"] * 2
+
+
+def test_file_landing_during_a_refresh_waits_for_the_next(spark, sf0001, scratch, monkeypatch):
+    land, _ = landed(spark, sf0001, f"{scratch}/landing", 3)
+    log = copy_run_log(spark, sf0001, f"{scratch}/run_log")
+    on_batch = incremental.RefreshState.on_batch
+
+    def landing_meanwhile(self, raw, batch_id):
+        land(1)
+        on_batch(self, raw, batch_id)
+
+    land(0)
+    expected = staging.stage_events(spark.read.parquet(f"{scratch}/landing")).count()
+    monkeypatch.setattr(incremental.RefreshState, "on_batch", landing_meanwhile)
+    incremental.incremental_refresh(spark, f"{scratch}/landing", f"{scratch}/marts", log, f"{scratch}/state")
+    stg = marts.read_mart(spark, f"{scratch}/marts", "stg_events")
+    assert stg.count() == expected
+    assert marts.read_mart(spark, f"{scratch}/marts", "user_summary").count() == stg.select("user_id").distinct().count()
+
+
+def test_missing_rows_make_a_refresh_fail(spark, sf0001, scratch, monkeypatch):
+    land, _ = landed(spark, sf0001, f"{scratch}/landing", 2)
+    log = copy_run_log(spark, sf0001, f"{scratch}/run_log")
+    stage = staging.stage_events
+    monkeypatch.setattr(staging, "stage_events", lambda raw: stage(raw).where("event_type != 'job_apply'"))
+    land(0)
+    incremental.incremental_refresh(spark, f"{scratch}/landing", f"{scratch}/marts", log, f"{scratch}/state")
+    last = spark.read.parquet(log).orderBy(F.desc("run_id")).first()
+    assert last["status"] == "failed" and last["events_loaded"] < last["events_generated"]
+
+
 def test_rebuild_row_counts_match_statements(spark, sf001, scratch):
     log = copy_run_log(spark, sf001, f"{scratch}/run_log")
     counts = rebuild.full_rebuild(spark, read_raw_events(spark, sf001), f"{scratch}/marts", log)
