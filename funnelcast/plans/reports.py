@@ -18,8 +18,8 @@ from funnelcast.plans.derived import Derived
 
 
 def combine(sections: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Stack results with different columns as (section, row_number-free JSON row)."""
-    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row")) for name, df in sections]
+    """Stack results with different columns as (section, JSON row); NULL fields are written as null."""
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")) for name, df in sections]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

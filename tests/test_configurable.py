@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.config import FunnelConfig, UserConfig
 from funnelcast.operators import funnel
+from funnelcast.plans import reports
 from funnelcast.sources.tables import read_table
 
 
@@ -29,3 +30,8 @@ def test_invalid_configuration_is_rejected():
         FunnelConfig(("view",))
     with pytest.raises(ValueError):
         UserConfig(high_events=3, medium_events=5)
+
+
+def test_report_rows_keep_null_fields(spark):
+    rows = reports.combine([("a", spark.sql("SELECT 1 AS x, CAST(NULL AS INT) AS y")), ("b", spark.sql("SELECT 'z' AS w"))]).collect()
+    assert [tuple(r) for r in rows] == [("a", '{"x":1,"y":null}'), ("b", '{"w":"z"}')]
