@@ -47,7 +47,12 @@ def cohort_activity_from_days(days: DataFrame) -> DataFrame:
     bounded by the length of the log, not by the user's number of events.
     """
     first = F.min("event_date").over(Window.partitionBy("user_id"))
-    return days.withColumn("cohort_date", first).select(
+    return number_weeks(days.withColumn("cohort_date", first))
+
+
+def number_weeks(days: DataFrame) -> DataFrame:
+    """Cohort activity rows of distinct user-days that carry the user's first day as ``cohort_date``."""
+    return days.select(
         "user_id",
         week_label("cohort_date").alias("cohort_week"),
         "cohort_date",

@@ -339,13 +339,13 @@ def time_to_convert_histograms(
 
 
 def dropout_stages(steps: Sequence[str] = FUNNEL_STEPS) -> list[tuple[str, str, str]]:
-    """(stage, present step, missing step) of the three dropout stages."""
-    s = list(steps)
-    return [
-        ("signup_dropout", s[0], s[1]),
-        ("profile_dropout", s[1], s[2]),
-        ("apply_dropout", s[3], s[4]),
-    ]
+    """(stage, present step, missing step) of the dropout stages that a funnel of these steps has."""
+    pairs = (("signup_dropout", 0), ("profile_dropout", 1), ("apply_dropout", 3))
+    return [(stage, steps[i], steps[i + 1]) for stage, i in pairs if i + 1 < len(steps)]
+
+
+def _lost_between(has: str, lacks: str) -> Column:
+    return F.col(_ts(has)).isNotNull() & F.col(_ts(lacks)).isNull()
 
 
 def dropout_profiles(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -355,7 +355,7 @@ def dropout_profiles(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, dims:
     """
     tags = F.array(
         *[
-            F.when(F.col(_ts(has)).isNotNull() & F.col(_ts(lacks)).isNull(), F.lit(stage))
+            F.when(_lost_between(has, lacks), F.lit(stage))
             for stage, has, lacks in dropout_stages(steps)
         ]
     )
@@ -365,6 +365,20 @@ def dropout_profiles(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, dims:
     return counts.select("dropout_stage", *dims, "users", pct(F.col("users"), stage_total).alias("pct"))
 
 
+def dropout_by_cohort_week(base: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Users per dropout stage for each weekly signup cohort, beside the size of the cohort.
+
+    ``base`` holds a user's first step times and ``cohort_week``.  All counts of a
+    week come from one aggregate; stages without users have no row.
+    """
+    stages = dropout_stages(steps)
+    counts = base.where(F.col("cohort_week").isNotNull()).groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("cohort_size"), *[F.count_if(_lost_between(has, lacks)).alias(stage) for stage, has, lacks in stages]
+    )
+    rows = F.inline(F.array(*[F.struct(F.lit(stage).alias("dropout_stage"), F.col(stage).alias("users")) for stage, _, _ in stages]))
+    return counts.select("cohort_week", rows, "cohort_size").where(F.col("users") > 0)
+
+
 def dropout_breakdown(
     profiles: DataFrame, stage: str | None = None, dimension: str | None = None, dims: Sequence[str] = DIMENSIONS
 ) -> DataFrame:

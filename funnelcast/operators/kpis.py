@@ -39,10 +39,10 @@ def kpi_summary(users: DataFrame, cfg: UserConfig = UserConfig()) -> DataFrame:
     )
 
 
-def health_score(kpi: DataFrame, cfg: HealthConfig = HealthConfig()) -> DataFrame:
-    """Weighted health score from the rounded KPI rates, with score and relevance bands.
+def weighted_health(cfg: HealthConfig = HealthConfig()) -> Column:
+    """The health score of a row of KPI rates, NULL if one of them is.
 
-    The score is computed exactly from the rounded inputs: with rates in tenths
+    It is computed exactly from the rounded inputs: with rates in tenths
     and relevance in thousandths, and weights in thousandths, the weighted sum
     is an integer count of millionths before the final rounding.
     """
@@ -52,7 +52,11 @@ def health_score(kpi: DataFrame, cfg: HealthConfig = HealthConfig()) -> DataFram
     r = scaled("avg_relevance_score", 3)
     wa, wg, wc, wr = (round(w * 1000) for w in (cfg.activation_weight, cfg.non_ghosting_weight, cfg.non_churn_weight, cfg.relevance_weight))
     units = F.lit(100) * (F.lit(wa) * a + F.lit(wg) * (F.lit(1000) - g) + F.lit(wc) * (F.lit(1000) - c)) + F.lit(wr) * r
-    score = round_ratio(units, 1_000_000, 1)
+    return round_ratio(units, 1_000_000, 1)
+
+
+def health_score(kpi: DataFrame, cfg: HealthConfig = HealthConfig()) -> DataFrame:
+    """Weighted health score from the rounded KPI rates, with score and relevance bands."""
     rel = F.col("avg_relevance_score")
     relevance_band = (
         F.when(rel.isNull(), F.lit(None).cast("string"))
@@ -61,7 +65,7 @@ def health_score(kpi: DataFrame, cfg: HealthConfig = HealthConfig()) -> DataFram
         .otherwise(F.lit("green"))
     )
     return kpi.select(
-        score.alias("health_score"),
+        weighted_health(cfg).alias("health_score"),
         "activation_rate_pct",
         "ghosting_rate_pct",
         "churn_rate_pct",

@@ -82,10 +82,14 @@ def calendar_keys(df: DataFrame, ts: str = "created_at") -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
-    """Staged event log: one row per raw record with id, user, type and time text present."""
-    kept = raw.where(" AND ".join(f"{c} IS NOT NULL" for c in REQUIRED))
-    typed = kept.select(
+def is_complete() -> Column:
+    """Whether a raw record has all that staging requires."""
+    return F.expr(" AND ".join(f"{c} IS NOT NULL" for c in REQUIRED))
+
+
+def typed_events(records: DataFrame) -> DataFrame:
+    """Raw records with normalised categories, parsed times and calendar keys, one row each."""
+    typed = records.select(
         F.col("event_id"),
         F.col("user_id"),
         normalise(F.col("event_type")).alias("event_type"),
@@ -97,6 +101,11 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return calendar_keys(typed)
 
 
+def stage_events(raw: DataFrame) -> DataFrame:
+    """Staged event log: one row per raw record with id, user, type and time text present."""
+    return typed_events(raw.where(is_complete()))
+
+
 def staging_rejects(raw: DataFrame) -> DataFrame:
     """Raw records that staging drops, unchanged, with the first missing column as the reason."""
     reason = None

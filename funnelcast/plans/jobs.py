@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.config import DEFAULT
 from funnelcast.functions.exprs import week_label
-from funnelcast.operators import churn, cohorts, funnel, kpis, ltv, staging, users
+from funnelcast.operators import churn, churn_model, cohorts, funnel, history, kpis, ltv, outreach, staging, users
 from funnelcast.plans import rebuild, reports
 from funnelcast.plans.derived import Derived
 from funnelcast.session import fresh_dir
@@ -77,11 +77,16 @@ def funnel_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.funnel_by_dimension(derived(spark, tables_dir).funnel_base)
 
 
-def funnel_by_cohort_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The funnel per weekly signup cohort, from one per-user aggregate."""
+def _step_times_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First step times and weekly cohort of every user, from one aggregate."""
     d = derived(spark, tables_dir)
     base = funnel.funnel_base(d.stg_events, dims=(), extra=[("cohort_date", F.min("event_date"), F.min)])
-    strict = funnel.strict_from_base(base.withColumn("cohort_week", week_label("cohort_date")), keep=("cohort_week",))
+    return base.withColumn("cohort_week", week_label("cohort_date"))
+
+
+def funnel_by_cohort_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The funnel per weekly signup cohort."""
+    strict = funnel.strict_from_base(_step_times_by_cohort(spark, tables_dir), keep=("cohort_week",))
     return funnel.funnel_metrics(strict, by=("cohort_week",))
 
 
@@ -109,6 +114,11 @@ def dropout_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derived(spark, tables_dir).funnel_dropout_profiles
 
 
+def dropout_by_cohort_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do newer cohorts drop out earlier or later than older ones?"""
+    return funnel.dropout_by_cohort_week(_step_times_by_cohort(spark, tables_dir))
+
+
 def dropout_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.dropout_breakdown(derived(spark, tables_dir).funnel_dropout_profiles)
 
@@ -132,6 +142,24 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.dimension_values(derived(spark, tables_dir).funnel_base)
 
 
+# Outreach --------------------------------------------------------------------
+
+
+def campaign_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to address in activation, re-onboarding and re-engagement campaigns, and what they are worth."""
+    return outreach.campaign_audiences(derived(spark, tables_dir).user_summary)
+
+
+def recruiter_nudges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications that recruiters have left unanswered for 72 hours and for 7 days."""
+    return outreach.recruiter_nudges(derived(spark, tables_dir).stg_events)
+
+
+def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each active user to stay away for the next 30 days?"""
+    return churn_model.churn_risk(derived(spark, tables_dir).stg_events)
+
+
 # KPIs ------------------------------------------------------------------------
 
 
@@ -143,6 +171,11 @@ def health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derived(spark, tables_dir).health
 
 
+def health_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The health score and its KPIs as they stood at the end of every week."""
+    return history.health_history(derived(spark, tables_dir).stg_events)
+
+
 def aarrr_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derived(spark, tables_dir).aarrr_summary
 
