@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.config import DEFAULT, Config
+from funnelcast.config import DEFAULT, RAW_COLUMNS, Config
 from funnelcast.functions.exprs import month_label, week_label
 from funnelcast.operators import cohorts, kpis, staging, users
 from funnelcast.plans.derived import MART_TABLES, Derived
@@ -112,6 +112,18 @@ def derived_from_state(stg: DataFrame, user_state: DataFrame, days: DataFrame, w
     )
 
 
+def build_tables(spark: SparkSession, raw: DataFrame, dest: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Stage the raw log and store all twenty derived tables and the quarantined rows; returns the row counts."""
+    marts.write_mart(staging.stage_events(raw), dest, "stg_events")
+    marts.write_mart(staging.staging_rejects(raw), dest, QUARANTINE)
+    stg = marts.read_mart(spark, dest, "stg_events", view=False)
+    # One pass over the staged log for every per-user aggregate, stored once.
+    marts.write_mart(state.user_partials(stg, cfg.funnel.steps), dest, USER_STATE)
+    user_state = marts.read_mart(spark, dest, USER_STATE, view=False)
+    d = derived_from_state(stg, user_state, state.distinct_user_days(stg), state.week_user_flags(stg), cfg)
+    return write_all(spark, d, dest)
+
+
 def full_rebuild(spark: SparkSession, raw: DataFrame, dest: str, run_log_path: str, cfg: Config = DEFAULT) -> DataFrame:
     """Stage the raw log, store all twenty derived tables, and log the run.
 
@@ -122,16 +134,27 @@ def full_rebuild(spark: SparkSession, raw: DataFrame, dest: str, run_log_path: s
     """
     started = time.monotonic()
     generated = raw.count()
-    marts.write_mart(staging.stage_events(raw), dest, "stg_events")
-    marts.write_mart(staging.staging_rejects(raw), dest, QUARANTINE)
-    stg = marts.read_mart(spark, dest, "stg_events", view=False)
-    # One pass over the staged log for every per-user aggregate, stored once.
-    marts.write_mart(state.user_partials(stg, cfg.funnel.steps), dest, USER_STATE)
-    user_state = marts.read_mart(spark, dest, USER_STATE, view=False)
-    d = derived_from_state(stg, user_state, state.distinct_user_days(stg), state.week_user_flags(stg), cfg)
-    counts = write_all(spark, d, dest)
+    counts = build_tables(spark, raw, dest, cfg)
     staged = counts.where("table_name = 'stg_events'").select("rows").first()[0]
     rejected = marts.read_mart(spark, dest, QUARANTINE, view=False).count()
     row = marts.audit_row(spark, read_run_log(spark, run_log_path), generated, staged + rejected, started)
     marts.append_run(row, run_log_path)
     return counts
+
+
+def load_and_rebuild(spark: SparkSession, lines: DataFrame, dest: str, run_log_path: str, cfg: Config = DEFAULT) -> DataFrame:
+    """From the physical lines of landed CSV files to every derived table, in one logged run.
+
+    The records are stored as table ``raw_events`` beside the twenty tables built
+    from it; all are replaced in full.  The run-log row compares the records in the
+    files with the rows of that table, and is only written once every table is.
+    Returns the row count of each of the 21 tables.
+    """
+    started = time.monotonic()
+    records = read_event_csv_lines(lines)
+    marts.write_mart(records.select(*RAW_COLUMNS), dest, "raw_events")
+    raw = marts.read_mart(spark, dest, "raw_events", view=False)
+    counts = build_tables(spark, raw, dest, cfg)
+    loaded = raw.count()
+    marts.append_run(marts.audit_row(spark, read_run_log(spark, run_log_path), records.count(), loaded, started), run_log_path)
+    return counts.union(spark.createDataFrame([("raw_events", loaded)], counts.schema))

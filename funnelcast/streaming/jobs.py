@@ -1,39 +1,35 @@
-"""Continuous versions of the staging, funnel, cohort, north-star and KPI jobs.
-
-Each job reads raw event files landing in a folder as a Structured Streaming
-source (files are picked up once, in arrival order, and remembered in the
-checkpoint), stages every micro-batch, merges it into its state tables
-(:mod:`funnelcast.streaming.state`) and publishes its result as a new version
-after every batch.  Nothing is dropped for lateness: a late event updates
-the user's or the week's state like any other, and every published result is
-recomputed from the merged state, so after the whole input it equals the
-batch job over the full log.
-
-``run_*`` functions process what is available and stop (``availableNow``);
-call them again when more files have landed, or after a stop, and they resume
-from the checkpoint.  ``start_*`` functions return the running query for
-continuous use.
+"""Continuous versions of the staging, funnel, cohort, north-star, KPI and per-user jobs.
+
+Raw event files landing in a folder are read as a Structured Streaming source.
+One streaming aggregation by user holds all that the results need: counts, first
+times, active days and weeks.  Spark keeps it in its state store, so a batch
+reads neither earlier events nor earlier results.  After every batch the tables
+are built from the aggregate and published together.  Nothing is dropped for
+lateness: a late event changes its user's row like any other, and after the whole
+input each table equals the batch job over the full log.
+
+``start_*`` functions return a query that runs until :func:`stop` is called.
+``run_*`` functions process what has landed and return the result.  Both resume from
+the checkpoint in their work folder after a stop, counting every row once.
+
+The state has one row per user.  For very many users, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider,
+which keeps it on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelcast.config import DEFAULT, Config
+from funnelcast.config import DEFAULT, DIMENSIONS, RAW_COLUMNS, Config
 from funnelcast.operators import cohorts, funnel, kpis, staging, users
 from funnelcast.sources.tables import RAW_EVENTS_SCHEMA
-from funnelcast.streaming.state import (
-    AppendedTable,
-    VersionedTable,
-    distinct_user_days,
-    merge_user_partials,
-    merge_week_flags,
-    user_partials,
-    week_user_flags,
-)
+from funnelcast.streaming.published import STATUS, PublishedTables
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -89,114 +85,154 @@ def run_stage_events(spark: SparkSession, landing_dir: str, table: str, checkpoi
     return spark.read.schema(staging.STAGED_SCHEMA).parquet(table)
 
 
-# Published results -------------------------------------------------------------
+# Tables kept by a per-user aggregate --------------------------------------------
 
 
-class Published(VersionedTable):
-    """A result republished after every batch; readers take the newest version."""
+@dataclass(frozen=True)
+class LiveTable:
+    """What a table needs to know of each user, and how it is built from that."""
 
-    def current(self) -> DataFrame:
-        df = self.latest()
-        if df is None:
-            raise LookupError(f"nothing published yet in {self.root}")
-        return df
+    per_user: Callable[[Config], dict[str, Column]]
+    build: Callable[[DataFrame, Config], DataFrame]
 
 
-def _user_state_job(spark: SparkSession, state_dir: str, publish: Callable[[DataFrame, int], None]) -> BatchFn:
-    """Batch function merging per-user partials into versioned state, then publishing."""
-    state = VersionedTable(spark, f"{state_dir}/users")
+def _step_times(cfg: Config) -> dict[str, Column]:
+    return {name: agg for name, agg, _ in funnel.step_first_times(cfg.funnel.steps)}
 
-    def on_batch(raw: DataFrame, batch_id: int) -> None:
-        partial = user_partials(staging.stage_events(raw))
-        merged = merge_user_partials(state.latest(before=batch_id), partial)
-        publish(state.write(merged, batch_id), batch_id)
 
-    return on_batch
+def _activity(cfg: Config) -> dict[str, Column]:
+    return {**{d: F.min(d) for d in DIMENSIONS}, **{name: agg for name, agg, _ in users.activity_parts()}}
 
 
-def run_funnel_metrics(
-    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Keep per-user first step times across batches and publish the funnel after each."""
-    out = Published(spark, f"{work_dir}/published")
+def _active_days(cfg: Config) -> dict[str, Column]:
+    return {"days": F.collect_set("event_date")}  # at most one entry per calendar day
 
-    def publish(user_state: DataFrame, batch_id: int) -> None:
-        out.write(funnel.funnel_metrics(funnel.strict_from_base(user_state, cfg.funnel.steps), cfg.funnel.steps), batch_id)
 
-    fn = _user_state_job(spark, f"{work_dir}/state", publish)
-    run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), f"{work_dir}/checkpoint", fn, True))
-    return out.current()
+def _active_weeks(cfg: Config) -> dict[str, Column]:
+    return {f"{t}_weeks": F.collect_set(F.when(F.col("event_type") == t, F.col("event_week"))) for t in ("job_search", "job_apply")}
 
 
-def run_kpi_summary(
-    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Publish the headline KPIs after each batch, recency refreshed for every user."""
-    out = Published(spark, f"{work_dir}/published")
+def _funnel_metrics(state: DataFrame, cfg: Config) -> DataFrame:
+    return funnel.funnel_metrics(funnel.strict_from_base(state, cfg.funnel.steps), cfg.funnel.steps)
 
-    def publish(user_state: DataFrame, batch_id: int) -> None:
-        summary = users.finish_user_summary(user_state, cfg=cfg.users)
-        out.write(kpis.kpi_summary(summary, cfg.users), batch_id)
 
-    fn = _user_state_job(spark, f"{work_dir}/state", publish)
-    run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), f"{work_dir}/checkpoint", fn, True))
-    return out.current()
+def _user_summary(state: DataFrame, cfg: Config) -> DataFrame:
+    return users.finish_user_summary(state, cfg=cfg.users)
 
 
-def run_user_summary_upsert(
-    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Merge each batch into a stored per-user summary keyed by user id.
+def _cohort_retention(state: DataFrame, cfg: Config) -> DataFrame:
+    days = state.select("user_id", F.array_min("days").alias("cohort_date"), F.explode("days").alias("event_date"))
+    return cohorts.cohort_retention(cohorts.number_weeks(days), cfg=cfg.retention)
+
+
+def _north_star(state: DataFrame, cfg: Config) -> DataFrame:
+    searched, applied = F.col("job_search_weeks"), F.col("job_apply_weeks")
+    weeks = state.select("user_id", searched, applied, F.explode(F.array_union(searched, applied)).alias("event_week"))
+    did = {name: F.array_contains(done, F.col("event_week")).cast("int") for name, done in (("did_a", searched), ("did_b", applied))}
+    return kpis.north_star_from_flags(weeks.withColumns(did))
+
 
-    New users are inserted and known users updated by the per-user merge;
-    recency and churn of every user are refreshed from the latest event time.
+LIVE_TABLES = {
+    "funnel_metrics": LiveTable(_step_times, _funnel_metrics),
+    "cohort_retention": LiveTable(_active_days, _cohort_retention),
+    "north_star_metric": LiveTable(_active_weeks, _north_star),
+    "kpi_summary": LiveTable(_activity, lambda state, cfg: kpis.kpi_summary(_user_summary(state, cfg), cfg.users)),
+    "user_summary": LiveTable(_activity, _user_summary),
+}
+
+
+def per_user(raw: DataFrame, tables: Sequence[str], cfg: Config = DEFAULT) -> DataFrame:
+    """The aggregate by user that the given tables are built from, over a batch or a stream of raw records.
+
+    Records that staging drops are counted under a NULL user, so ``raw_rows`` sums to all records read.
     """
-    out = Published(spark, f"{work_dir}/user_summary")
+    parts = {name: agg for t in tables for name, agg in LIVE_TABLES[t].per_user(cfg).items()}
+    records = raw.select(*[F.when(staging.is_complete(), F.col(c)).alias(c) for c in RAW_COLUMNS])
+    return staging.typed_events(records).groupBy("user_id").agg(F.count(F.lit(1)).alias("raw_rows"), *[agg.alias(name) for name, agg in parts.items()])
+
+
+def start_tables(
+    spark: SparkSession,
+    tables: Sequence[str],
+    landing_dir: str,
+    work_dir: str,
+    cfg: Config = DEFAULT,
+    max_files_per_trigger: int | None = None,
+    every: str | None = "10 seconds",
+) -> StreamingQuery:
+    """Keep the given ones of :data:`LIVE_TABLES` current as files land, looking for new ones at the interval ``every``.
 
-    def publish(user_state: DataFrame, batch_id: int) -> None:
-        out.write(users.finish_user_summary(user_state, cfg=cfg.users), batch_id)
+    Without an interval, the query ends once it has processed what is there.
+    """
+    out = PublishedTables(spark, f"{work_dir}/published")
 
-    fn = _user_state_job(spark, f"{work_dir}/state", publish)
-    run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), f"{work_dir}/checkpoint", fn, True))
-    return out.current()
+    def publish(state: DataFrame, batch_id: int) -> None:
+        builders = {t: lambda stored, t=t: LIVE_TABLES[t].build(stored.where(F.col("user_id").isNotNull()), cfg) for t in tables}
+        out.write(batch_id, state, builders, F.sum("raw_rows"))
 
+    state = per_user(raw_stream(spark, landing_dir, max_files_per_trigger), tables, cfg)
+    writer = state.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-def run_cohort_retention(
+
+def stop(query: StreamingQuery) -> None:
+    """Let a running query finish what has landed, then stop it."""
+    query.processAllAvailable()
+    query.stop()
+
+
+def start_live_dashboard(
+    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None, every: str = "10 seconds"
+) -> StreamingQuery:
+    """Keep the funnel, retention, north-star, KPI and user tables current in one long-running query."""
+    return start_tables(spark, tuple(LIVE_TABLES), landing_dir, work_dir, cfg, max_files_per_trigger, every)
+
+
+def live_table(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """The newest published version of a table, also while its query runs."""
+    return PublishedTables(spark, f"{work_dir}/published").read(table)
+
+
+def live_status(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Rows of each published table, and the number of raw records that it reflects."""
+    return live_table(spark, work_dir, STATUS)
+
+
+def _run(spark: SparkSession, table: str, landing_dir: str, work_dir: str, cfg: Config, max_files_per_trigger: int | None) -> DataFrame:
+    run_to_end(start_tables(spark, (table,), landing_dir, work_dir, cfg, max_files_per_trigger, every=None))
+    return live_table(spark, work_dir, table)
+
+
+def run_funnel_metrics(
     spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep distinct active user-days across batches and publish cohort retention after each.
-
-    Cohorts and week numbers are derived from all user-days at publication,
-    so a late event earlier than a user's first moves that user's cohort.
-    """
-    days = AppendedTable(spark, f"{work_dir}/state/user_days")
-    out = Published(spark, f"{work_dir}/published")
+    """The ordered funnel, from every user's first step times so far."""
+    return _run(spark, "funnel_metrics", landing_dir, work_dir, cfg, max_files_per_trigger)
 
-    def on_batch(raw: DataFrame, batch_id: int) -> None:
-        days.write(distinct_user_days(staging.stage_events(raw)), batch_id)
-        all_days = days.read(upto=batch_id).select("user_id", "event_date").distinct()
-        activity = cohorts.cohort_activity_from_days(all_days)
-        out.write(cohorts.cohort_retention(activity, cfg=cfg.retention), batch_id)
 
-    run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), f"{work_dir}/checkpoint", on_batch, True))
-    return out.current()
+def run_kpi_summary(
+    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The headline KPIs, recency refreshed for every user."""
+    return _run(spark, "kpi_summary", landing_dir, work_dir, cfg, max_files_per_trigger)
 
 
-def run_north_star(
-    spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None
+def run_user_summary_upsert(
+    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep per-(week, user) search and apply flags across batches and publish the weekly metric.
+    """The per-user summary: new users inserted, known ones updated, recency and churn refreshed for all."""
+    return _run(spark, "user_summary", landing_dir, work_dir, cfg, max_files_per_trigger)
 
-    A late event lands in the week of its own time; lag, growth and the
-    rolling mean are recomputed over all weeks at every publication.
-    """
-    flags = AppendedTable(spark, f"{work_dir}/state/week_users")
-    out = Published(spark, f"{work_dir}/published")
 
-    def on_batch(raw: DataFrame, batch_id: int) -> None:
-        flags.write(week_user_flags(staging.stage_events(raw)), batch_id)
-        merged = merge_week_flags(flags.read(upto=batch_id))
-        out.write(kpis.north_star_from_flags(merged), batch_id)
+def run_cohort_retention(
+    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Weekly cohort retention; a late event before a user's first moves the user to an earlier cohort."""
+    return _run(spark, "cohort_retention", landing_dir, work_dir, cfg, max_files_per_trigger)
+
 
-    run_to_end(start_batches(raw_stream(spark, landing_dir, max_files_per_trigger), f"{work_dir}/checkpoint", on_batch, True))
-    return out.current()
+def run_north_star(
+    spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The weekly north star; a late event counts in the week of its own time."""
+    return _run(spark, "north_star_metric", landing_dir, work_dir, cfg, max_files_per_trigger)

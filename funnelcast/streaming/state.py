@@ -1,4 +1,4 @@
-"""State kept across micro-batches of an event stream.
+"""State that the incremental refresh keeps across micro-batches.
 
 Structured Streaming tracks which input files have been read (the source log
 in the checkpoint) and replays a micro-batch with the same id after a
@@ -32,15 +32,15 @@ from funnelcast.operators.kpis import weekly_user_flags
 from funnelcast.operators.users import activity_parts
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _numbered_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the complete ``<prefix>=n`` sub-folders of ``root``."""
-    fs, hroot = _fs(spark, root)
+def numbered_children(spark: SparkSession, root: str, prefix: str, mark: str = "_SUCCESS") -> list[int]:
+    """Numbers ``n`` of the ``<prefix>=n`` sub-folders of ``root`` that hold the file ``mark``, which makes them complete."""
+    fs, hroot = filesystem(spark, root)
     if not fs.exists(hroot):
         return []
     jvm = spark.sparkContext._jvm
@@ -48,7 +48,7 @@ def _numbered_children(spark: SparkSession, root: str, prefix: str) -> list[int]
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), mark)):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -62,7 +62,7 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self) -> list[int]:
-        return _numbered_children(self.spark, self.root, "v")
+        return numbered_children(self.spark, self.root, "v")
 
     def latest_id(self, before: int | None = None) -> int | None:
         ids = [v for v in self.versions() if before is None or v < before]
@@ -91,7 +91,7 @@ class AppendedTable:
         self.partition_by = list(partition_by)
 
     def batches(self) -> list[int]:
-        return _numbered_children(self.spark, self.root, "batch")
+        return numbered_children(self.spark, self.root, "batch")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         if self.partition_by:  # one task per partition value, more for a large one, so that files stay few

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from funnelcast.plans import incremental, jobs, rebuild, reference_sql
 from funnelcast.sources import marts
 from funnelcast.sources.tables import RAW_EVENTS_SCHEMA, read_raw_events, read_table
 from funnelcast.streaming import jobs as streams
+from funnelcast.streaming.published import KEPT
 from funnelcast.streaming.state import VersionedTable
 
 
@@ -199,3 +202,43 @@ def test_rebuild_row_counts_match_statements(spark, sf001, scratch):
     log = copy_run_log(spark, sf001, f"{scratch}/run_log")
     counts = rebuild.full_rebuild(spark, read_raw_events(spark, sf001), f"{scratch}/marts", log)
     assert_same(counts, reference_sql.MART_ROW_COUNTS, sf001)
+
+
+def test_load_and_rebuild_is_repeatable_and_logged(spark, sf0001, scratch):
+    log = copy_run_log(spark, sf0001, f"{scratch}/run_log")
+    before = spark.read.parquet(log).count()
+    lines = read_table(spark, sf0001, "event_csv_lines")
+    first = rows_of(rebuild.load_and_rebuild(spark, lines, f"{scratch}/marts", log))
+    raw = rows_of(spark.read.parquet(f"{scratch}/marts/raw_events"))
+    again = rebuild.load_and_rebuild(spark, lines.orderBy(F.desc("line")), f"{scratch}/marts", log)
+    assert rows_of(again) == first and rows_of(spark.read.parquet(f"{scratch}/marts/raw_events")) == raw
+    counts = dict(first)
+    assert len(counts) == 21 and counts["raw_events"] == counts["stg_events"] == len(raw)
+    runs = spark.read.parquet(log).orderBy("run_id").collect()[before:]
+    assert [(r["events_generated"], r["events_loaded"], r["status"]) for r in runs] == [(len(raw), len(raw), "success")] * 2
+
+
+def test_live_dashboard_takes_up_files_while_running_and_after_a_restart(spark, sf0001, scratch):
+    land, n = landed(spark, sf0001, f"{scratch}/landing", 8)
+    for pieces in (range(n // 2), range(n // 2, n)):
+        land(pieces[0])
+        query = streams.start_live_dashboard(spark, f"{scratch}/landing", f"{scratch}/work", every="1 second")
+        for i in pieces[1:]:
+            query.processAllAvailable()
+            land(i)
+        streams.stop(query)
+    total = read_raw_events(spark, sf0001).count()
+    status = {r["table_name"]: (r["rows"], r["events_in"]) for r in streams.live_status(spark, f"{scratch}/work").collect()}
+    batch = {
+        "funnel_metrics": jobs.funnel_metrics,
+        "cohort_retention": jobs.cohort_retention,
+        "north_star_metric": jobs.north_star,
+        "kpi_summary": jobs.kpi_summary,
+        "user_summary": jobs.user_summary,
+    }
+    for name, job in batch.items():
+        expected = rows_of(job(spark, sf0001))
+        assert rows_of(streams.live_table(spark, f"{scratch}/work", name)) == expected, name
+        assert status[name] == (len(expected), total)
+    kept = [f for f in os.listdir(f"{scratch}/work/published") if f.startswith("v=")]
+    assert len(kept) <= 2 * KEPT < n  # each run leaves its last versions
