@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm import recurring
@@ -24,7 +24,7 @@ from funnelcast.llm.components import components
 from funnelcast.llm.words import Words, mixed, sequence_hashes, window_starts
 from funnelcast.session import fresh_dir, stored
 
-#: Sequences that one task compares at a time; larger groups are split and compared part by part.
+#: Sequences that one task compares at a time, about; larger groups are split into parts and compared two parts at a time.
 TASK = 4_000_000
 COUNTS = (np.uint32, np.uint16)
 SETS = "doc_id long, n_shingles long, digest binary, shingles binary, rare array<long>"
@@ -125,21 +125,49 @@ def _joined(sets: DataFrame, percent: int) -> DataFrame:
     rare = sets.select("id", F.explode("rare").alias("token"))
     first = rare.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     candidates = components(rare.join(first, "token").select(F.col("id").alias("a"), F.col("first").alias("b")))
-    weight = candidates.join(sets.select("id", "n"), "id").groupBy("component_id").agg(F.ceil(F.sum("n") / TASK).cast("int").alias("parts"))
-    dealt = candidates.join(weight, "component_id").join(sets.select("id", "shingles"), "id")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    sized = candidates.join(sets.select("id", "n"), "id")
+    weight = sized.groupBy("component_id").agg(F.sum("n").alias("total")).select("component_id", F.when(F.col("total") <= TASK, 1).otherwise(_parts("total")).alias("parts"))
+    dealt = candidates.join(weight, "component_id").join(sets.select("id", "n", "shingles"), "id")
     # The first set of a group is in each of its parts and holds together what resembles it.
-    once = dealt.withColumn("part", F.explode(F.when(F.col("id") == F.col("component_id"), every).otherwise(F.array(own))))
+    once = dealt.withColumn("part", F.explode(F.when(F.col("id") == F.col("component_id"), _upto("parts")).otherwise(F.array(_part("parts")))))
     links = stored(_links(once, percent).where("a != b"))
     split = dealt.where("parts > 1")
     if split.isEmpty():
         return components(links)
-    # Any other link across parts has an end that isn't held together with the first set yet: such ends go to every part.
+    # Any other link across parts has an end that isn't held together with the first set yet.
     so_far = components(links).withColumnRenamed("component_id", "root")
-    placed = split.join(so_far, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    again = placed.withColumn("part", F.explode(F.when(F.col("root") == F.col("component_id"), F.array(own)).otherwise(every)))
-    return components(links.union(_links(again, percent).where("a != b")))
+    placed = split.drop("parts").join(so_far, "id", "left").withColumn("held", F.coalesce("root", "id") == F.col("component_id"))
+    return components(links.union(_links(_paired(placed), percent).where("a != b")))
+
+
+def _parts(total: str) -> Column:
+    """Into how many parts to deal sets with so many sequences, so that one task can hold two parts."""
+    return F.ceil(2 * F.col(total) / TASK)
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(parts))
+
+
+def _upto(parts: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+
+
+def _paired(placed: DataFrame) -> DataFrame:
+    """Deal sets out so that each one that isn't ``held`` meets every other of its group, two parts to a task.
+
+    Held and open sets make parts of their own.  An open part meets every held
+    part and every other open part; held parts needn't meet.
+    """
+    total = [F.sum(F.when(F.col("held") == held, F.col("n"))).alias(name) for name, held in (("held_n", True), ("open_n", False))]
+    parts = placed.groupBy("component_id").agg(*total).where("open_n > 0").select("component_id", _parts("held_n").alias("held_parts"), _parts("open_n").alias("open_parts"))
+    own = F.when(F.col("held"), _part("held_parts")).otherwise(F.col("held_parts") + _part("open_parts"))
+    numbered = placed.join(parts, "component_id").withColumn("own", own)
+    others = F.when(F.col("held"), F.transform(_upto("open_parts"), lambda k: k + F.col("held_parts"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("held_parts") + F.col("open_parts") - 1), lambda k: k != F.col("own"))
+    )
+    met = numbered.withColumn("other", F.explode(others))
+    return met.withColumn("part", F.least("own", "other") * (F.col("held_parts") + F.col("open_parts")) + F.greatest("own", "other"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

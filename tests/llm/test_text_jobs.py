@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelcast.llm import bpe, embeddings, exact_dedup, fuse_filter, language, lines, near_dedup, packing, recurring, resampling, substrings, url_filter
@@ -112,6 +113,24 @@ def test_similar_documents(docs, texts, nothing, monkeypatch, n, percent, task):
     assert near_dedup.similar_documents(nothing).count() == 0
 
 
+def test_no_task_compares_more_than_its_share_of_a_group(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TASK", 1000)
+    held, compare = [], near_dedup._links
+
+    def watched(sets, percent):
+        held.extend(r.n for r in sets.groupBy("component_id", "part").agg((F.sum(F.length("shingles")) / 8).alias("n")).collect())
+        return compare(sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_links", watched)
+    # Neighbours in a chain share three of four passages: one group of candidates, but no similar ones besides the copies.
+    passage = [" ".join(f"p{i}w{j}" for j in range(10)) for i in range(200)]
+    chain = [" ".join(passage[(i + k) % 200] for k in range(4)) for i in range(200)]
+    data = list(enumerate(chain)) + [(1000 + i, chain[i] + " end") for i in range(0, 200, 5)]
+    got = rows(near_dedup.similar_documents(spark.createDataFrame(data, "doc_id long, text string")))
+    assert {i: r.component_id for i, r in got.items()} == {i: i % 1000 for i, _ in data}
+    assert max(held) < 2 * near_dedup.TASK < sum(r.n_shingles for r in got.values()) / 3
+
+
 def test_tokens_are_those_of_the_tokenizers_library(docs, texts):
     source = bpe.tokenizer_json()
     known = Tokenizer.from_str(source)
