@@ -53,8 +53,9 @@ def packed(block: int, hashes: np.ndarray, values: np.ndarray, bits: int, short:
 def combined(sent: DataFrame, kinds: tuple[type, type], fold: np.ufunc, matters: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Fold the values of equal keys over all blocks, and answer each block.
 
-    ``kinds`` are the types of keys and values.  ``matters`` gets the folded
-    values and the block's own, and says which to answer.
+    ``kinds`` are the types of keys and values; sums stop at the largest value
+    of their type.  ``matters`` gets the folded values and the block's own, and
+    says which to answer.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -64,7 +65,8 @@ def combined(sent: DataFrame, kinds: tuple[type, type], fold: np.ufunc, matters:
         ranked = key[order]
         first = run_starts(ranked)
         folded = np.empty_like(own)
-        folded[order] = np.repeat(fold.reduceat(own[order], first), np.diff(np.append(first, len(key))))
+        total = np.minimum(fold.reduceat(own[order], first), np.iinfo(kinds[1]).max)
+        folded[order] = np.repeat(total, np.diff(np.append(first, len(key))))
         answer = matters(folded, own)
         ends = np.cumsum([len(k) for k in keys])
         chosen = [(slice(b - len(k), b), answer[b - len(k) : b]) for k, b in zip(keys, ends, strict=True)]

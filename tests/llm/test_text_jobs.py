@@ -95,6 +95,14 @@ def test_shared_passages(docs, texts, nothing, monkeypatch, block):
     assert substrings.drop_shared_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("more", [1, 2])
+def test_counts_stop_at_the_largest_value(spark, more):
+    key = np.array([7], np.uint32).tobytes()
+    sent = spark.createDataFrame([(0, block, key, np.array([n], np.uint16).tobytes()) for block, n in enumerate((65535, more))], recurring.SENT)
+    told = recurring.combined(sent, near_dedup.COUNTS, np.add, lambda total, own: total > 1).collect()
+    assert [(r.keys, np.frombuffer(r["values"], np.uint16).tolist()) for r in sorted(told, key=lambda r: r.block)] == [(key, [65535])] * 2
+
+
 @pytest.mark.parametrize(("n", "percent", "task"), [(3, 90, 4_000_000), (5, 80, 200)])
 def test_similar_documents(docs, texts, nothing, monkeypatch, n, percent, task):
     monkeypatch.setattr(near_dedup, "TASK", task)
