@@ -1,15 +1,14 @@
 """Near-duplicate embeddings: every vector's neighbours above a cosine, counted and grouped.
 
-Vectors that may be compared are dealt out to shards of bounded size, each with
-a small-world graph.  Every vector queries every shard.  A beam that ends among
-neighbours is widened until it reaches past them, and very crowded places are
-scanned in full.  A sample of queries is audited against a full scan; while
-recall is too low, all beams are widened.
+Vectors that may be compared are dealt out to shards of bounded size.  Every
+vector is compared with every shard in full, so no neighbour is missed, however
+crowded its place is.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.components import components
-from funnelcast.llm.small_world import BATCH, Graph
 from funnelcast.session import stored
 
 #: Vectors to a shard, at most about.
 SHARD = 16_384
-WIDTH, WIDEST = 32, 256
-AUDITED, RECALL = 64, 0.99
+#: Vectors compared with a shard together.
+BATCH = 512
 #: Room for rounding in single precision; what passes is verified in double precision.
 SLACK = 1e-5
 
@@ -35,52 +33,25 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _scan(q: np.ndarray, graph: Graph, least: float) -> list[np.ndarray]:
-    return [np.flatnonzero(row >= least) for a in range(0, len(q), BATCH) for row in q[a : a + BATCH] @ graph.vectors.T]
-
-
-def _found(q: np.ndarray, graph: Graph, least: float, width: int) -> list[np.ndarray]:
-    """Neighbours of each query in a graph, by beams that are widened where they don't reach past the last one."""
-    out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(q)
-    left = np.arange(len(q))
-    while len(left) and width <= max(WIDEST, WIDTH) and width < len(graph.vectors):
-        full = []
-        for a in range(0, len(left), BATCH):
-            part = left[a : a + BATCH]
-            ids, score = graph.search(q[part], width)
-            for i, row, near in zip(part.tolist(), ids, score >= least, strict=True):
-                out[i] = row[near]
-            full.append(part[score[:, -1] >= least])
-        left = np.concatenate(full)
-        width *= 2
-    for i, row in zip(left.tolist(), _scan(q[left], graph, least), strict=True):
-        out[i] = row
-    return out
-
-
-def neighbours(vectors: np.ndarray, graph: Graph, cosine: float) -> list[np.ndarray]:
-    """Rows of the graph at ``cosine`` or more from each vector, with audited recall."""
-    q, least = vectors.astype(np.float32), cosine - SLACK
-    sample = np.unique(np.linspace(0, len(q) - 1, min(AUDITED, len(q))).astype(int))
-    truth = _scan(q[sample], graph, least)
-    width = WIDTH
-    while True:
-        found = _found(q, graph, least, width)
-        hits = sum(len(np.intersect1d(found[i], t)) for i, t in zip(sample.tolist(), truth, strict=True))
-        if hits >= RECALL * sum(map(len, truth)):
-            return found
-        width *= 2
+def neighbours(vectors: np.ndarray, shard: np.ndarray, cosine: float) -> Iterator[np.ndarray]:
+    """For each vector in turn, the rows of the shard at ``cosine`` or more from it; all are unit vectors."""
+    single = shard.astype(np.float32).T
+    for a in range(0, len(vectors), BATCH):
+        part = vectors[a : a + BATCH]
+        for vector, close in zip(part, part.astype(np.float32) @ single >= cosine - SLACK, strict=True):
+            near = np.flatnonzero(close)
+            yield near[shard[near] @ vector >= cosine]
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id", embedding: str = "embedding", label: str = "label") -> DataFrame:
     """Link vectors of the same ``label`` whose cosine is at least ``cosine``.
 
     One row per vector: ``vec_id``, ``n_links`` (other vectors linked
-    directly), ``component_id`` (smallest id reachable) and ``kept``.  Links are
-    verified in double precision, so none is below the threshold; a few may be
-    missed.  Vectors that are null, empty or zero or hold null or non-finite
-    values, and those without a label or id, are linked with nothing, as are
-    vectors of different lengths.  Ids must be unique.
+    directly), ``component_id`` (smallest id reachable) and ``kept``.  No link is
+    missed, and none is below the threshold in double precision.  Vectors that
+    are null, empty or zero or hold null or non-finite values, and those without
+    a label or id, are linked with nothing, as are vectors of different lengths.
+    Ids must be unique.
     """
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(label).alias("label"), F.col(embedding).alias("embedding"))
     size = F.size("embedding").alias("size")
@@ -92,29 +63,27 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id
     keys = ["label", "size", "shard"]
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
-    def build(table: pa.Table) -> pa.Table:
-        ids, exact = _arrays(table)
-        graph = pickle.dumps((ids, exact, Graph(exact.astype(np.float32))))
-        return table.slice(0, 1).select([*keys, "shards"]).append_column("graph", pa.array([graph], pa.binary()))
+    def pack(table: pa.Table) -> pa.Table:
+        return table.slice(0, 1).select([*keys, "shards"]).append_column("vectors", pa.array([pickle.dumps(_arrays(table))], pa.binary()))
 
     def query(table: pa.Table, shard: pa.Table) -> pa.Table:
         ids, exact = _arrays(table)
-        there, exact_there, graph = pickle.loads(shard["graph"][0].as_py())
+        there, exact_there = pickle.loads(shard["vectors"][0].as_py())
         everyone = np.union1d(ids, there)
         here, other = np.searchsorted(everyone, ids), np.searchsorted(everyone, there)
         group = np.arange(len(everyone))
         count = np.zeros(len(everyone), dtype=np.int64)
-        for i, near in enumerate(neighbours(exact, graph, cosine)):
-            near = near[(exact_there[near] @ exact[i] >= cosine) & (there[near] != ids[i])]
+        for i, near in enumerate(neighbours(exact, exact_there, cosine)):
+            near = near[there[near] != ids[i]]
             count[here[i]] = len(near)
             roots = np.unique(group[np.append(other[near], here[i])])
             if len(roots) > 1:
                 group[np.isin(group, roots)] = roots[0]
         return pa.table({"vec_id": everyone, "n_links": count, "with_id": everyone[group]})
 
-    graphs = dealt.withColumnRenamed("part", "shard").groupBy(*keys).applyInArrow(build, f"label {kind}, size int, shard int, shards int, graph binary")
+    packed = dealt.withColumnRenamed("part", "shard").groupBy(*keys).applyInArrow(pack, f"label {kind}, size int, shard int, shards int, vectors binary")
     asked = dealt.withColumn("shard", every).groupBy(*keys, "part")
-    found = stored(asked.cogroup(graphs.withColumn("part", every).groupBy(*keys, "part")).applyInArrow(query, "vec_id long, n_links long, with_id long"))
+    found = stored(asked.cogroup(packed.withColumn("part", every).groupBy(*keys, "part")).applyInArrow(query, "vec_id long, n_links long, with_id long"))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("with_id").alias("b")))
     joined = rows.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")

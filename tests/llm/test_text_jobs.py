@@ -185,10 +185,18 @@ def test_embeddings(spark, monkeypatch):
     links = (unit @ unit.T >= 0.98) & (label[:, None] == label)
     np.fill_diagonal(links, False)
     counts = np.array([got[i].n_links for i in range(len(unit))])
-    assert (counts <= links.sum(1)).all() and counts.sum() >= 0.99 * links.sum()
+    assert (counts == links.sum(1)).all()
     assert all(got[i].n_links == 0 and got[i].kept for i in [*range(1000, 1006), 2000])
 
 
+def test_no_copy_is_missed_among_many_unrelated_embeddings(spark):
+    vectors = np.random.default_rng(5).normal(size=(6000, 64))
+    vectors = np.concatenate([vectors, vectors[:300]])
+    data = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = rows(embeddings.near_duplicates(spark.createDataFrame(data, "vec_id long, embedding array<float>, label int")), "vec_id")
+    assert {i: (r.n_links, r.component_id) for i, r in got.items()} == {i: (int(i % 6000 < 300), i % 6000) for i in range(6300)}
+
+
 def test_language(spark):
     train = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 5)]
     model = language.learn(spark.createDataFrame(train, "doc_id long, text string, lang string"))
