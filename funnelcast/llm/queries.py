@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import bpe, embeddings, exact_dedup, language, lines, near_dedup, packing, resampling, substrings, url_filter
+from funnelcast.llm import bpe, embeddings, exact_dedup, language, lines, near_dedup, packing, phrases, resampling, search, shards, substrings, url_filter
 from funnelcast.session import fresh_dir
 
 #: Verdict, host and start of path.
@@ -101,3 +101,25 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label that have a cosine of 0.98 or more to another member."""
     return embeddings.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def even_shards(spark: SparkSession, folder: str, count: int = 40) -> DataFrame:
+    """Shards of nearly equal bytes for training, similar documents together.
+
+    Only metadata is dealt out here; ``grown_shard`` is for laws by which adding a shard moves few documents.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    docs = table(spark, folder, "documents")
+    facts = docs.select("doc_id", "lang", "source", "n_chars", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    dealt = shards.deal_out(facts, shards=count, size=F.col("size"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that resemble each benchmark item most, to look for leaked test questions."""
+    return search.search(search.build_index(table(spark, folder, "documents")), table(spark, folder, "benchmark"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed phrases of each language, as candidates for a tokenizer or a glossary."""
+    return phrases.collocations(table(spark, folder, "documents"))

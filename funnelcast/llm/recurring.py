@@ -21,12 +21,15 @@ BLOCK = 8 << 20
 SENT = "bucket int, block int, keys binary, values binary"
 
 
-def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
-    """``block``, ``doc_id`` and ``text`` of every document, and the number of bits that number the buckets."""
+def in_blocks(docs: DataFrame, doc_id: str, text: str, **more: str) -> tuple[DataFrame, int]:
+    """``block``, ``doc_id`` and ``text`` of every document, and the number of bits that number the buckets.
+
+    ``more`` names further columns to keep and how to call them.
+    """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = total // BLOCK + 1
     block = F.pmod(F.xxhash64(docs[doc_id], F.length(docs[text])), F.lit(blocks)).cast("int")
-    return docs.select(block.alias("block"), docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text")), max(1, int(blocks - 1).bit_length())
+    return docs.select(block.alias("block"), docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"), *(docs[c].alias(name) for name, c in more.items())), max(1, int(blocks - 1).bit_length())
 
 
 def run_starts(ranked: np.ndarray) -> np.ndarray:

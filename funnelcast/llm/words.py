@@ -80,10 +80,15 @@ class Words:
     ``offsets[i]`` up to ``offsets[i + 1]``.
     """
 
-    def __init__(self, column: pa.ChunkedArray | pa.Array, lower: bool = False, letters: bool = False):
-        """``lower`` makes A-Z count as a-z; ``letters`` also ends words at ASCII characters other than letters."""
+    def __init__(self, column: pa.ChunkedArray | pa.Array, lower: bool = False, letters: bool = False, made_of: np.ndarray | None = None):
+        """``lower`` makes A-Z count as a-z; ``letters`` also ends words at ASCII characters other than letters.
+
+        ``made_of`` says for each of the 256 bytes whether it belongs to words, where neither rule fits.
+        """
         self.data, self.offsets = text_bytes(column)
-        inside = (_IS_LETTER if letters else _IS_WORD)[self.data]
+        if made_of is None:
+            made_of = _IS_LETTER if letters else _IS_WORD
+        inside = made_of[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
@@ -124,6 +129,11 @@ def window_starts(bounds: np.ndarray, n: int) -> np.ndarray:
     return inside
 
 
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions from each start on, ``size`` of them, one range after the other."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
+
+
 def row_of(bounds: np.ndarray) -> np.ndarray:
     """The row of each word."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
