@@ -1,6 +1,6 @@
 """Drop lines that several documents share, keeping them where they stand first.
 
-Lines are exploded to (document, position, key hash) without their text;
+Lines are exploded to (document, position, key hash) without their text, once;
 documents are counted per key by hash aggregation, and only keys over the
 threshold are joined back.  A key that a large share of all lines has is one
 row per task before the shuffle of the count, and Spark can split its side of
@@ -9,13 +9,10 @@ the join, because the other side has one row per key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.words import slices
+from funnelcast.session import fresh_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -34,35 +31,32 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     columns stay.  Null text counts as one empty line and becomes empty.  Ids
     must be unique; a row without an id keeps all its lines and isn't counted.
     """
-    known = docs.where(docs[doc_id].isNotNull())
-    lines = known.select(F.col(doc_id).alias("_id"), F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)).alias("_at", "_line"))
-    keyed = lines.withColumn("_key", line_key(F.col("_line"))).where(F.length("_key") >= min_chars)
+    others = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    lines = rows.where("id is not null").select("id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    keyed = lines.withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_chars)
     # 96 bits, so that two different lines never meet by chance, however many there are.
-    hashed = keyed.select("_id", "_at", F.xxhash64("_key").alias("_h"), F.hash("_key").alias("_g"))
+    place = fresh_dir(docs.sparkSession, "lines")
+    keyed.select("id", "at", F.xxhash64("key").alias("h"), F.hash("key").alias("g")).write.parquet(place)
+    hashed = docs.sparkSession.read.parquet(place)
     if min_docs <= 2:
-        shared = hashed.groupBy("_h", "_g").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last").drop("_last")
+        shared = hashed.groupBy("h", "g").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     else:
-        once = hashed.select("_id", "_h", "_g").distinct()
-        shared = once.groupBy("_h", "_g").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where(F.col("_n") >= min_docs).drop("_n")
-    dropped = hashed.join(shared, ["_h", "_g"]).where("_id > _first").groupBy("_id").agg(F.collect_list("_at").alias("_drop"))
-    joined = docs.join(dropped, docs[doc_id] == dropped["_id"], "left").drop("_id")
-    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    marked = joined.select(*[docs[c] for c in kept], F.col("_drop"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            texts, total, gone = [], [], []
-            for value, drop in zip(batch.column(kept.index(text)).to_pylist(), batch.column(len(kept)).to_pylist(), strict=True):
-                parts = (value or "").split("\n")
-                total.append(len(parts))
-                gone.append(len(drop or ()))
-                if drop:
-                    out = set(drop)
-                    parts = [x for i, x in enumerate(parts) if i not in out]
-                    value = "\n".join(parts)
-                texts.append(value or "")
-            columns = [pa.array(texts, pa.string()) if c == text else batch.column(i) for i, c in enumerate(kept)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(total, pa.int64()), pa.array(gone, pa.int64())], names=[*kept, "n_lines", "n_dropped"])
-
-    schema = ", ".join([*(f"`{c}` {marked.schema[c].dataType.simpleString()}" for c in kept), "n_lines long", "n_dropped long"])
-    return marked.mapInArrow(run, schema)
+        once = hashed.select("id", "h", "g").distinct()
+        shared = once.groupBy("h", "g").agg(F.min("id").alias("first"), F.count("*").alias("n")).where(F.col("n") >= min_docs).drop("n")
+    dropped = hashed.join(shared, ["h", "g"]).where("id > first").groupBy("id").agg(F.array_sort(F.collect_list("at")).alias("dropped"))
+
+    n_lines = (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).cast("long")
+    n_dropped = F.coalesce(F.size("dropped"), F.lit(0)).cast("long")
+    kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("dropped"), n_lines))
+    joined = rows.join(dropped, "id", "left").select("row", kept.alias("text"), n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))
+    columns = [F.col("text").alias(text) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c in (text, *others)]
+    return joined.select(*columns, "n_lines", "n_dropped")
+
+
+def _without(text: Column, dropped: Column, n_lines: Column) -> Column:
+    """The text without the lines at ascending positions: the runs of lines between them, put together."""
+    lines = F.split(text, "\n", -1)
+    edges = F.concat(F.array(F.lit(-1)), dropped, F.array(n_lines.cast("int")))
+    runs = F.zip_with(edges, F.slice(edges, 2, F.size(dropped) + 1), lambda a, b: F.when(b - a > 1, F.slice(lines, a + 2, b - a - 1)))
+    return F.array_join(F.flatten(F.array_compact(runs)), "\n")

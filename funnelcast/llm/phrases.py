@@ -32,6 +32,8 @@ _IN_WORD = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 COUNTS = (np.uint32, np.uint8)
 #: Language of documents without one.
 UNKNOWN = "und"
+#: Parts that the phrases of a language are ranked in at first.
+RUNS = 64
 FOUND = "lang string, words int, phrase string, count long"
 
 
@@ -48,7 +50,7 @@ class Places:
             reach *= 2
             if reach < depth:
                 key = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-        self.order = np.argsort(key, kind="stable")
+        self.order = np.argsort(key)
         self.beside = np.roll(words, step)[self.order]
 
     @cached_property
@@ -88,17 +90,17 @@ class PhraseIndex:
         own, other = (of.right, of.left) if grows_right else (of.left, of.right)
         rows = ranges(own, of.count)
         key = np.repeat(np.arange(len(own), dtype=np.uint64) << np.uint64(32), of.count) | side.beside[rows].astype(np.uint64)
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
-        first = recurring.run_starts(key)
-        count = np.diff(np.append(first, len(key)))
-        inside = (key[first] & np.uint64(0xFFFFFFFF)) > 0
-        first, count = first[inside], count[inside]
-        parent, row = (key[first] >> np.uint64(32)).astype(np.int64), rows[order[first]]
+        every = recurring.run_starts(key)
+        inside = (key[every] & np.uint64(0xFFFFFFFF)) > 0
+        first, count = every[inside], np.diff(np.append(every, len(key)))[inside]
+        parent = (key[first] >> np.uint64(32)).astype(np.int64)
         # Words that sort before the new one take up the other direction's interval first.
         other = other[parent] + first - (np.cumsum(of.count) - of.count)[parent]
-        own = side.extended[row] if length < self.longest else np.zeros(len(row), np.int64)
-        start = side.order[row] + (2 - length if grows_right else -1)
+        # The phrases two words longer are the next to grow in this direction.
+        own = np.minimum.reduceat(side.extended[rows[order]], every)[inside] if length + 2 <= self.longest and len(every) else np.zeros(len(first), np.int64)
+        start = side.order[rows[order[first]]] + (2 - length if grows_right else -1)
         return Phrases(other, own, count, start) if grows_right else Phrases(own, other, count, start)
 
 
@@ -219,7 +221,10 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, top: in
     stays = F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))
     kept = worst.join(inside, ["lang", "phrase"], "left").where(stays).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # The best of each of many runs come first, so that no task ranks all phrases of a language.
+    order = (F.desc("score"), F.desc("a"), F.asc("phrase"))
+    in_run, best = Window.partitionBy("lang", "run").orderBy(*order), Window.partitionBy("lang").orderBy(*order)
+    kept = kept.withColumn("run", F.pmod(F.xxhash64("phrase"), F.lit(RUNS))).withColumn("rank", F.row_number().over(in_run)).where(F.col("rank") <= top)
     total = found.where("phrase is null").select("lang", F.col("count").alias("n"))
     ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -11,6 +11,7 @@ extended to the full window and compared.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -46,19 +47,21 @@ def _ids(table: pa.Table) -> np.ndarray:
     return table["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
 
 
-def drop_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
+def drop_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13, keep: Sequence[str] = ()) -> DataFrame:
     """Remove each word that a window of ``window`` words covers which also starts in a document with a smaller id.
 
-    Returns ``doc_id``, ``text``, ``n_words`` (before) and ``n_removed``.
+    Returns ``doc_id``, ``text``, ``n_words`` (before), ``n_removed`` and the columns to ``keep``.
     Windows are judged on the input, and repeats within a document stay.  What
     is left on both sides of a removed passage is joined by a space; a document
     that loses no word keeps its text as it is.  Null texts become empty.  Ids
-    must be unique; a row without an id counts as the last one.
+    should be unique: rows with the same id keep what only they share, and a
+    row without an id counts as the last one.
     """
     size = window - PERIOD + 1
     if size < 1:
         raise ValueError(f"a window has at least {PERIOD} words")
-    blocked, bits = recurring.in_blocks(docs, doc_id, text)
+    more = {f"kept_{i}": c for i, c in enumerate(keep)}
+    blocked, bits = recurring.in_blocks(docs, doc_id, text, **more)
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
         words = Words(table["text"])
@@ -111,10 +114,13 @@ def drop_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
             runs = [raw[words.start[x] : words.end[y - 1]] for x, y in pairwise(cuts) if stays[x]]
             texts.append(b" ".join(runs).decode())
         gone = np.concatenate([[0], np.cumsum(~stays)])[words.bounds]
-        return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()), "n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(np.diff(gone), pa.int64())})
+        counted = {"n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(np.diff(gone), pa.int64())}
+        return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()), **counted, **{name: table[name] for name in more}})
 
-    by_block = blocked.groupBy("block")
-    again = recurring.combined(by_block.applyInArrow(anchors, recurring.SENT), COUNTS, np.add, lambda total, own: total > 1)
-    full = by_block.cogroup(again.groupBy("block")).applyInArrow(windows, recurring.SENT)
+    by_block, narrow = blocked.groupBy("block"), blocked.select("block", "doc_id", "text").groupBy("block")
+    again = recurring.combined(narrow.applyInArrow(anchors, recurring.SENT), COUNTS, np.add, lambda total, own: total > 1)
+    full = narrow.cogroup(again.groupBy("block")).applyInArrow(windows, recurring.SENT)
     earlier = recurring.combined(full, FIRSTS, np.minimum, lambda first, own: first < own)
-    return by_block.cogroup(earlier.groupBy("block")).applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    kinds = "".join(f", {name} {docs.schema[c].dataType.simpleString()}" for name, c in more.items())
+    done = by_block.cogroup(earlier.groupBy("block")).applyInArrow(cut, f"doc_id long, text string, n_words long, n_removed long{kinds}")
+    return done.withColumnsRenamed(more)

@@ -78,6 +78,13 @@ def test_shared_lines(docs, texts, nothing):
     assert lines.drop_shared_lines(nothing).count() == 0
 
 
+def test_shared_lines_with_any_column_names(spark):
+    docs = spark.createDataFrame([(i, "same old line\nown", "x", "y", 1) for i in range(3)], "doc_id long, text string, _id string, dropped string, n_lines int")
+    found = lines.drop_shared_lines(docs)
+    assert found.columns == ["doc_id", "text", "_id", "dropped", "n_lines", "n_dropped"]
+    assert sorted(tuple(r) for r in found.collect()) == [(0, "same old line\nown", "x", "y", 2, 0), (1, "own", "x", "y", 2, 1), (2, "own", "x", "y", 2, 1)]
+
+
 @pytest.mark.parametrize("block", [8 << 20, 500])
 def test_shared_passages(docs, texts, nothing, monkeypatch, block):
     monkeypatch.setattr(recurring, "BLOCK", block)
