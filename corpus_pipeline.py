@@ -2,7 +2,9 @@
 
 Each stage takes what the one before it kept, as a table with the columns of
 ``documents``, and returns the same columns; the last one returns packed
-sequences.  ``run`` stores every stage's result as Parquet in the shared
+sequences.  Null texts count as empty, and other columns may be null too.  A
+repeated row stays beside the first one, as copies are told by different ids;
+rows without an id take part, but are never dropped as a copy.  ``run`` stores every stage's result as Parquet in the shared
 checkpoint folder, so a lost executor never sets a run back by more than a stage.
 """
 
@@ -17,11 +19,9 @@ from funnelcast.session import fresh_dir
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with their new texts."""
-    new = changed.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    joined = docs.drop("text").join(new, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumnRenamed("_text", "text")
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+def _counted(docs: DataFrame) -> DataFrame:
+    """The columns of ``documents``, with the length that the texts have now."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that an earlier document has too, and documents of which nothing is left."""
     out = lines.drop_shared_lines(docs).where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) != ""))
-    return out.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return _counted(out)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages of 13 words or more that an earlier document has too."""
-    return _with_text(docs, substrings.drop_shared_passages(docs).where("n_words > n_removed or n_removed = 0"))
+    return _counted(substrings.drop_shared_passages(docs, keep=("lang", "source")).where("n_words > n_removed or n_removed = 0"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
