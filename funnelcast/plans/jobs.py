@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from funnelcast.config import DEFAULT
 from funnelcast.functions.exprs import week_label
-from funnelcast.operators import churn, churn_model, cohorts, funnel, history, kpis, ltv, outreach, staging, users
+from funnelcast.operators import active, churn, churn_model, cohorts, confidence, funnel, history, journeys, kpis, ltv, outreach, places, staging, users
 from funnelcast.plans import rebuild, reports
 from funnelcast.plans.derived import Derived
-from funnelcast.session import fresh_dir
+from funnelcast.session import fresh_dir, stored
 from funnelcast.sources import marts
 from funnelcast.sources.tables import read_raw_events, read_table
 
@@ -323,3 +323,44 @@ def load_raw_events(spark: SparkSession, tables_dir: str, raw_table_path: str |
     """
     path = raw_table_path or f"{fresh_dir(spark, 'load')}/raw_events"
     return rebuild.load_raw_events(spark, read_table(spark, tables_dir, "event_csv_lines"), path)
+
+
+# Journeys --------------------------------------------------------------------
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What did every visit lead to?"""
+    return journeys.user_sessions(derived(spark, tables_dir).stg_events)
+
+
+def invite_waiting_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long do applicants wait for an invite?"""
+    return journeys.invite_waiting_curve(derived(spark, tables_dir).stg_events)
+
+
+def invite_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which actions lead to invites?"""
+    return journeys.invite_influence(derived(spark, tables_dir).stg_events)
+
+
+def account_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which accounts act like machines?"""
+    return journeys.account_regularity(derived(spark, tables_dir).stg_events)
+
+
+def kpi_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Between which bounds do the headline KPIs lie?"""
+    users_ = stored(derived(spark, tables_dir).user_summary)
+    return confidence.kpi_confidence(users_, DEFAULT.users, DEFAULT.health)
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch of each day's users, and count daily, weekly, monthly and returning ones from it."""
+    path = fresh_dir(spark, "daily-users")
+    active.daily_users(derived(spark, tables_dir).stg_events).write.parquet(path)
+    return active.rolling_active_users(spark.read.parquet(path))
+
+
+def city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name for all spellings of a place."""
+    return places.city_names(derived(spark, tables_dir).stg_events)

@@ -30,11 +30,13 @@ from funnelcast.config import RAW_COLUMNS
 # Lines per chunk of the prefix scan.
 CHUNK_LINES = 1 << 16
 
-# One CSV field and its separator: a quoted field (doubled quotes inside) or
-# an unquoted run, then a comma or the end.  Possessive quantifiers keep the
-# match linear on very long fields.  The end of a record without a trailing
-# comma also yields one empty match; it lies beyond every header field.
-FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+)(?:,|$)'
+# One CSV field and its separator, a comma or the end.  A field that opens with a
+# quote runs to its closing quote (doubled ones are text) and on to the
+# separator; one that is never closed is plain text.  Possessive quantifiers keep
+# the match linear on very long fields.  The end of a record also yields one
+# empty match, which lies beyond every header field.
+FIELD_PATTERN = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+)(?:,|\z)'
+QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 
 # Whether a line leaves a quoted field open, if it begins outside or inside one.
 # A quote opens a field only at the field's start; any other one is text.
@@ -80,9 +82,8 @@ def split_fields(text: Column) -> Column:
     raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        stripped = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
-        return F.when(quoted, stripped).otherwise(f)
+        inside = F.regexp_replace(F.regexp_extract(f, QUOTED, 1), '""', '"')
+        return F.when(f.startswith('"') & f.rlike(QUOTED), F.concat(inside, F.regexp_extract(f, QUOTED, 2))).otherwise(f)
 
     return F.transform(raw, unquote)
 

@@ -181,11 +181,15 @@ def stop(query: StreamingQuery) -> None:
     query.stop()
 
 
+#: Tables that the live dashboard shows.
+DASHBOARD = ("funnel_metrics", "cohort_retention", "north_star_metric", "kpi_summary", "user_summary")
+
+
 def start_live_dashboard(
     spark: SparkSession, landing_dir: str, work_dir: str, cfg: Config = DEFAULT, max_files_per_trigger: int | None = None, every: str = "10 seconds"
 ) -> StreamingQuery:
     """Keep the funnel, retention, north-star, KPI and user tables current in one long-running query."""
-    return start_tables(spark, tuple(LIVE_TABLES), landing_dir, work_dir, cfg, max_files_per_trigger, every)
+    return start_tables(spark, DASHBOARD, landing_dir, work_dir, cfg, max_files_per_trigger, every)
 
 
 def live_table(spark: SparkSession, work_dir: str, table: str) -> DataFrame:

@@ -49,9 +49,14 @@ class PublishedTables:
             fs, path = filesystem(self.spark, f"{self.root}/v={self._made.pop(0)}")
             fs.delete(path, True)
 
-    def read(self, table: str) -> DataFrame:
-        """The newest complete version of a table."""
+    def newest(self, before: int | None = None) -> int | None:
+        """The newest complete version, or the newest one ``before`` another."""
         versions = numbered_children(self.spark, self.root, "v", f"{STATUS}/_SUCCESS")
-        if not versions:
+        return max((v for v in versions if before is None or v < before), default=None)
+
+    def read(self, table: str, before: int | None = None) -> DataFrame:
+        """A table as of the newest complete version, or the newest one ``before`` another."""
+        version = self.newest(before)
+        if version is None:
             raise LookupError(f"nothing published yet in {self.root}")
-        return self.spark.read.parquet(self._path(versions[-1], table))
+        return self.spark.read.parquet(self._path(version, table))

@@ -141,3 +141,7 @@ def test_a_quote_inside_a_field_is_text(spark):
 
 def test_a_quoted_line_break_joins_lines(spark):
     assert _parsed(spark, 'e1,"a', '5"" b', 'c"', 'e2,"q""r"', "e3,z") == [(2, "e1", 'a\n5" b\nc'), (5, "e2", 'q"r'), (6, "e3", "z")]
+
+
+def test_text_after_a_closing_quote_stays_in_the_field(spark):
+    assert _parsed(spark, '"u,1"x,t', '"a""b,c"",d"e"f,"g,h" ') == [(2, "u,1x", "t"), (3, 'a"b,c",de"f', "g,h ")]
