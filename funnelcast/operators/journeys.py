@@ -25,9 +25,9 @@ def user_sessions(ev: DataFrame, gap: int = 1800) -> DataFrame:
     kind = F.col("event_type")
     counts = {name: F.count_if(kind == t) for name, t in (("searches", "job_search"), ("views", "job_view"), ("applies", APPLY))}
     times = moments(ev.where(~kind.isin(*BY_RECRUITERS)), events=F.count(F.lit(1)), **counts)
-    before = nearest(times, "before", F.col("created_at"))
+    before = nearest(times, before=F.col("created_at"))
     is_first = F.col("before").isNull() | (seconds_between("before", "created_at") > gap)
-    placed = nearest(before, "started_at", F.when(is_first, F.col("created_at")), own=True)
+    placed = nearest(before, own=True, started_at=F.when(is_first, F.col("created_at")))
     visits = placed.groupBy("user_id", "started_at").agg(F.max("created_at").alias("ended_at"), *[F.sum(c).alias(c) for c in ("events", *counts)])
     # Visits of a user are more than the gap apart, so the calendar bounds their number.
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("started_at")).cast("long")
@@ -42,7 +42,7 @@ def invite_waiting_curve(ev: DataFrame) -> DataFrame:
     """
     kind = F.col("event_type")
     times = moments(ev.where(kind.isin(APPLY, INVITE)), applied=F.max(flag(kind == APPLY)), answers=F.max(flag(kind == INVITE)))
-    answered = nearest(times, "answered_at", F.when(F.col("answers") == 1, F.col("created_at")), later=True, own=True)
+    answered = nearest(times, later=True, own=True, answered_at=F.when(F.col("answers") == 1, F.col("created_at")))
     sent = answered.where("applied = 1").withColumn("as_of", latest_staged_time(ev))
     days = idiv(seconds_between("created_at", F.coalesce("answered_at", "as_of")), F.lit(DAY)).alias("wait_days")
     waits = sent.groupBy(days).agg(F.count("answered_at").alias("invited"), F.count_if(F.col("answered_at").isNull()).alias("still_open"))
@@ -58,9 +58,8 @@ def path_moves(ev: DataFrame) -> DataFrame:
     """How often each event type follows another on the users' paths up to their first invite: ``before``, ``after``, ``moves``."""
     steps = moments(ev, by=["event_type"])
     order = ("created_at", "event_type")
-    steps = nearest(steps, "invited_at", F.when(F.col("event_type") == INVITE, F.col("created_at")), own=False, order=order)
-    steps = steps.where(F.col("invited_at").isNull()).drop("invited_at")
-    steps = nearest(steps, "before", F.col("event_type"), order=order)
+    steps = nearest(steps, order=order, invited_at=F.when(F.col("event_type") == INVITE, F.col("created_at")), before=F.col("event_type"))
+    steps = steps.where(F.col("invited_at").isNull())
     moves = steps.groupBy(F.coalesce("before", F.lit(START)).alias("before"), F.col("event_type").alias("after")).agg(F.count(F.lit(1)).alias("moves"))
     last = steps.groupBy("user_id").agg(F.max(F.struct(*order)).getField("event_type").alias("before")).where(F.col("before") != INVITE)
     return moves.union(last.groupBy("before").agg(F.count(F.lit(1)).alias("moves")).select("before", F.lit(LEFT).alias("after"), "moves"))
@@ -97,7 +96,7 @@ def account_regularity(ev: DataFrame) -> DataFrame:
 
     ``gap_irregularity`` is 0 for clockwork and 1 if no gap recurs.
     """
-    times = nearest(moments(ev.where(~F.col("event_type").isin(*BY_RECRUITERS))), "before", F.col("created_at"))
+    times = nearest(moments(ev.where(~F.col("event_type").isin(*BY_RECRUITERS))), before=F.col("created_at"))
     gap = F.struct(F.lit("gap").alias("kind"), seconds_between("before", "created_at").alias("value"))
     hour = F.struct(F.lit("hour").alias("kind"), F.hour("created_at").cast("long").alias("value"))
     seen = times.select("user_id", F.inline(F.array(gap, hour))).where(F.col("value").isNotNull())

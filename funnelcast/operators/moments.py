@@ -22,18 +22,19 @@ def moments(ev: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFram
     return ev.where(F.col("created_at").isNotNull()).groupBy("user_id", "event_date", "created_at", *by).agg(*aggregates)
 
 
-def nearest(times: DataFrame, name: str, value: Column, later: bool = False, own: bool = False, order: Sequence[str] = ("created_at",)) -> DataFrame:
-    """Add the nearest non-NULL ``value`` among a user's earlier (or ``later``) rows; ``own`` includes the row itself.
+def nearest(times: DataFrame, later: bool = False, own: bool = False, order: Sequence[str] = ("created_at",), **values: Column) -> DataFrame:
+    """Add the nearest non-NULL value of each kind among a user's earlier (or ``later``) rows; ``own`` includes the row itself.
 
     Rows are ordered by the columns in ``order``, of which the first is the event time.
     """
-    valued = times.withColumn("_value", value)
+    valued = times.withColumns({f"_{name}": value for name, value in values.items()})
     towards = [F.desc(c) if later else F.asc(c) for c in order]
     within = Window.partitionBy("user_id", "event_date").orderBy(*towards).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
-    position = F.when(F.col("_value").isNotNull(), F.struct(*order))
-    edge = (F.min_by if later else F.max_by)("_value", position)
-    days = valued.groupBy("user_id", "event_date").agg(edge.alias("_edge"))
+    edge = F.min_by if later else F.max_by
+    edges = [edge(f"_{name}", F.when(F.col(f"_{name}").isNotNull(), F.struct(*order))).alias(f"_{name}") for name in values]
     other_days = Window.partitionBy("user_id").orderBy(F.desc("event_date") if later else F.asc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("user_id", "event_date", F.last("_edge", ignorenulls=True).over(other_days).alias("_beyond"))
-    found = valued.withColumn("_within", F.last("_value", ignorenulls=True).over(within)).join(days, ["user_id", "event_date"])
-    return found.withColumn(name, F.coalesce("_within", "_beyond")).drop("_value", "_within", "_beyond")
+    beyond = [F.last(f"_{name}", ignorenulls=True).over(other_days).alias(f"_beyond_{name}") for name in values]
+    days = valued.groupBy("user_id", "event_date").agg(*edges).select("user_id", "event_date", *beyond)
+    found = valued.select(*times.columns, *[F.last(f"_{name}", ignorenulls=True).over(within).alias(f"_{name}") for name in values])
+    joined = found.join(days, ["user_id", "event_date"])
+    return joined.select(*times.columns, *[F.coalesce(f"_{name}", f"_beyond_{name}").alias(name) for name in values])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from funnelcast.config import DEFAULT
 from funnelcast.functions.exprs import week_label
-from funnelcast.operators import active, churn, churn_model, cohorts, confidence, funnel, history, journeys, kpis, ltv, outreach, places, staging, users
-from funnelcast.plans import rebuild, reports
+from funnelcast.operators import active, churn, churn_model, cohorts, confidence, funnel, history, journeys, kpis, ltv, matched, outreach, paths, places, staging, users
+from funnelcast.plans import cleaning, rebuild, reports
 from funnelcast.plans.derived import Derived
 from funnelcast.session import fresh_dir, stored
 from funnelcast.sources import marts
@@ -364,3 +364,20 @@ def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One name for all spellings of a place."""
     return places.city_names(derived(spark, tables_dir).stg_events)
+
+
+def frequent_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What do users do before they apply, or before they leave without applying?"""
+    d = derived(spark, tables_dir)
+    return paths.frequent_paths(d.stg_events, d.user_summary)
+
+
+def ghosting_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much does recruiter silence itself add to applicants leaving?"""
+    return matched.ghosting_effect(derived(spark, tables_dir).stg_events, cfg=DEFAULT.users)
+
+
+def cleaning_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the cleaned event log and its quarantine, and compare the headline figures before and after each step."""
+    path = fresh_dir(spark, "cleaned-events")
+    return cleaning.cleaning_impact(derived(spark, tables_dir).stg_events, f"{path}/events", f"{path}/quarantine")
