@@ -25,6 +25,8 @@ LONGEST = 4
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Words whose scores a worker remembers.
 REMEMBERED = 500_000
+#: Parts that the labelled texts of a language are ranked in at first.
+RUNS = 64
 #: A score counts the evidence of this many words at most, so that it tells clear texts from mixed ones.
 EVIDENCE = 20
 
@@ -52,6 +54,10 @@ class Model:
                 return self._logs[parts].mean(axis=0)
         return np.zeros(len(self.languages))
 
+    def forget(self) -> None:
+        """Free the memory of remembered words."""
+        self._seen.clear()
+
     def score(self, raw: bytes) -> np.ndarray | None:
         """Log frequency by language of a run of letters; None if no letter is in it."""
         if raw not in self._seen:
@@ -74,25 +80,27 @@ def _sequences(word: Column, n: int) -> Column:
     return F.transform(starts, lambda i: F.concat(F.lit(MARK), F.substring(padded, i, F.lit(n))))
 
 
-def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id", per_language: int = 1000, words: int = 40_000) -> Model:
+def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id", per_language: int = 300) -> Model:
     """Fit a model on at most ``per_language`` labelled texts of each language.
 
     The sample is the texts whose ``order`` column has the smallest hashes, so
-    it is the same on every run.  Of each language, the ``words`` most
-    frequent words are kept, and as many letter sequences.  Texts or labels
-    that are null are left out; without any, every prediction is unknown.
+    it is the same on every run.  The model keeps every word and letter sequence
+    of it.  Texts or labels that are null are left out; without any, every
+    prediction is unknown.
     """
     known = labelled.where(labelled[lang].isNotNull() & labelled[text].isNotNull()).select(labelled[order].alias("id"), labelled[lang].alias("lang"), labelled[text].alias("text"))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "lang").withColumn("_at", F.row_number().over(first)).where(F.col("_at") <= per_language)
-    counts = _word_counts(known.join(F.broadcast(chosen.select("id").distinct()), "id")).cache()
+    # The first of each of many runs are ranked first, so that no task ranks all texts of a language.
+    known_ids = known.select("id", "lang").withColumn("run", F.pmod(F.xxhash64("id"), F.lit(RUNS)))
+    order_ = (F.xxhash64("id"), F.col("id"))
+    for keys in (("lang", "run"), ("lang",)):
+        known_ids = known_ids.withColumn("_at", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_))).where(F.col("_at") <= per_language)
+    counts = _word_counts(known.join(F.broadcast(known_ids.select("id").distinct()), "id")).cache()
     grams = counts.select("lang", "n", F.explode(F.concat(*[_sequences(F.col("key"), n) for n in range(1, LONGEST + 1)])).alias("key"))
     grams = grams.groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "key")
-    frequent = [d.withColumn("_at", F.row_number().over(top)).where(F.col("_at") <= words).drop("_at").select("lang", "key", "n").collect() for d in (counts, grams)]
+    found = [d.select("lang", "key", "n").collect() for d in (counts, grams)]
     counts.unpersist()
 
-    rows = [r for part in frequent for r in part]
+    rows = [r for part in found for r in part]
     languages = sorted({r["lang"] for r in rows})
     at = {x: i for i, x in enumerate(languages)}
     keys = {k: i for i, k in enumerate(dict.fromkeys(r["key"] for r in rows))}
@@ -117,6 +125,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for batch in slices(batches, text):
             names, scores = predict(model, batch.column(kept.index(text)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*kept, "lang_pred", "score"])
+        model.forget()
 
     rows = docs.select(*[docs[c] for c in kept])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
