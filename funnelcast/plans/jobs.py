@@ -292,24 +292,32 @@ def run_history(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 # Page jobs -------------------------------------------------------------------
 
 
+def _kept(spark: SparkSession, tables_dir: str, *tables: str) -> Derived:
+    """Derived tables of which some are computed first and kept, so that a report's sections don't each read the log."""
+    d = derived(spark, tables_dir)
+    for name in tables:
+        d = d.with_stored({name: stored(getattr(d, name))})
+    return d
+
+
 def funnel_report(spark: SparkSession, tables_dir: str, device: str | None = None, source: str | None = None) -> DataFrame:
-    return reports.funnel_report(derived(spark, tables_dir), device, source)
+    return reports.funnel_report(_kept(spark, tables_dir, "funnel_base"), device, source)
 
 
 def cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cohort_report(derived(spark, tables_dir))
+    return reports.cohort_report(_kept(spark, tables_dir, "cohort_activity", "cohort_retention", "user_summary"))
 
 
 def ghosting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ghosting_report(derived(spark, tables_dir))
+    return reports.ghosting_report(_kept(spark, tables_dir, "user_summary"))
 
 
 def ltv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ltv_report(derived(spark, tables_dir))
+    return reports.ltv_report(_kept(spark, tables_dir, "user_summary"))
 
 
 def overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overview_report(derived(spark, tables_dir))
+    return reports.overview_report(_kept(spark, tables_dir, "user_summary", "north_star_metric"))
 
 
 # Loading ---------------------------------------------------------------------

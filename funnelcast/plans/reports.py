@@ -2,8 +2,8 @@
 
 Each report is one DataFrame in long form, ``section`` naming the result and
 ``row`` holding one of its rows as JSON, so a page can be built from a single
-Spark job.  All sections of a report read the same staged log and per-user
-aggregates, and Spark plans them as one query, reusing the shared shuffles.
+Spark job.  The sections share a few derived tables; the jobs keep those first,
+so that the log isn't read again for every section.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def cohort_report(d: Derived) -> DataFrame:
             ("retention_overview", cohorts.retention_overview(ret)),
             ("retention_health", cohorts.retention_health(ret)),
             ("behavioral_retention", d.behavioral_cohort_retention),
-            ("retention_by_source", cohorts.cohort_retention_by(d.cohort_activity, d.funnel_base, "source")),
+            ("retention_by_source", cohorts.cohort_retention_by(d.cohort_activity, d.user_summary, "source")),
         ]
     )
 
