@@ -7,11 +7,10 @@ stays in Spark:
 
 1. Each line is cleaned (a trailing carriage return and an opening byte-order
    mark are dropped) and its double quotes are counted.
-2. A line starts a record when the number of quotes before it in its file is
-   even and it is not empty.  "Quotes before" and "start of my record" are
-   running totals within a file; they are computed as a two-level prefix
-   scan (inside fixed-size chunks of lines, then across chunk totals), so a
-   single enormous file is spread over many tasks instead of one.
+2. A line can open a quoted field, close it, or leave things as they are.  What
+   the lines so far amount to is found within fixed-size chunks of a file, and
+   the result is stored, so the files are read once.  One row per chunk then tells how
+   each chunk begins, and a single enormous file is spread over many tasks.
 3. Single-line records are parsed in place; only lines of multi-line records
    are grouped to rebuild their text.
 4. Fields are split by a regular expression that honours quotes, unquoted,
@@ -26,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast.config import RAW_COLUMNS
+from funnelcast.session import fresh_dir
 
 # Lines per chunk of the prefix scan.
 CHUNK_LINES = 1 << 16
@@ -53,28 +53,38 @@ def _clean(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
 
 
-def _prefix(df: DataFrame, key: str, order: str, value: str, out: str, op: str, inclusive: bool) -> DataFrame:
-    """Running ``sum`` or ``max`` of ``value`` within each ``key``, in ``order``.
+def _marked(lines: DataFrame) -> DataFrame:
+    """Each line with the file's chunk it is in and how it changes the state, stored once.
 
-    Computed inside chunks of ``CHUNK_LINES`` rows and combined with the
-    running total of earlier chunks, so no window holds a whole file.
+    A line sets whether the file is inside a quoted field, keeps it or flips it.
+    ``is_set`` tells whether some line of the chunk so far has set it, and
+    ``after`` the state after the line, if the chunk begins outside of one.
     """
-    agg = F.sum if op == "sum" else F.max
-    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(CHUNK_LINES)))
-    upper = 0 if inclusive else -1
-    within = agg(value).over(Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, upper))
-    totals = chunked.groupBy(key, "_chunk").agg(agg(value).alias("_tot"))
-    before = totals.select(
-        key,
-        "_chunk",
-        agg("_tot").over(Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    joined = chunked.withColumn("_within", within).join(before, [key, "_chunk"])
-    if op == "sum":
-        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_before"), F.col("_within"))
-    return joined.withColumn(out, combined).drop("_chunk", "_within", "_before")
+    clean = lines.select("file_name", "line_no", _clean(F.col("line"), F.col("line_no")).alias("text"))
+    judged = clean.select("*", F.col("text").rlike(OPENS_FROM_OUTSIDE).alias("outside"), F.col("text").rlike(OPENS_FROM_INSIDE).alias("inside"))
+    chunked = judged.withColumn("chunk", F.floor(F.col("line_no") / F.lit(CHUNK_LINES)))
+    path = fresh_dir(lines.sparkSession, "csv-lines")
+    _after(chunked, ("file_name", "chunk"), "line_no").write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def _after(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``is_set`` and ``after`` from the effects ``outside`` and ``inside`` of the rows so far, those of a key in ``order``."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    flips = rows.withColumn("flips", F.sum((F.col("outside") & ~F.col("inside")).cast("int")).over(so_far))
+    # The state that the last setting line left, with the flips up to it taken off.
+    base = F.when(F.col("outside") == F.col("inside"), (F.col("outside").cast("int") + F.col("flips")) % 2)
+    last = F.last(base, ignorenulls=True).over(so_far)
+    return flips.withColumns({"is_set": last.isNotNull(), "after": (F.coalesce(last, F.lit(0)) + F.col("flips")) % 2 == 1}).drop("flips")
+
+
+def _record_of(lines: DataFrame) -> DataFrame:
+    """Add ``record``, the line that the record of each line starts at: the last start so far in its file."""
+    start = F.when(F.col("start"), F.col("line_no"))
+    within = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = lines.groupBy("file_name", "chunk").agg(F.max(start).alias("last")).select("file_name", "chunk", F.max("last").over(earlier).alias("before"))
+    return lines.withColumn("own", F.max(start).over(within)).join(chunks, ["file_name", "chunk"]).withColumn("record", F.coalesce("own", "before"))
 
 
 def split_fields(text: Column) -> Column:
@@ -90,44 +100,24 @@ def split_fields(text: Column) -> Column:
 
 def records(lines: DataFrame) -> DataFrame:
     """CSV records of each file: ``file_name``, ``line_no`` of the first line, and ``text``."""
-    clean = lines.select(
-        "file_name",
-        "line_no",
-        _clean(F.col("line"), F.col("line_no")).alias("text"),
-    )
-    # A line sets the state, keeps it or flips it; so the state before a line
-    # is what the last line that set it left, and the flips since.
-    outside, inside = F.col("text").rlike(OPENS_FROM_OUTSIDE), F.col("text").rlike(OPENS_FROM_INSIDE)
-    judged = clean.withColumns({"_outside": outside, "_inside": inside})
-    judged = judged.withColumn("_flip", (F.col("_outside") & ~F.col("_inside")).cast("int"))
-    flipped = _prefix(judged, "file_name", "line_no", "_flip", "_flips", "sum", inclusive=True)
-    state = F.when(F.col("_outside") == F.col("_inside"), F.col("line_no") * 2 + (F.col("_outside").cast("int") + F.col("_flips")) % 2)
-    known = _prefix(flipped.withColumn("_set", state), "file_name", "line_no", "_set", "_last", "max", inclusive=False)
-    begins_inside = (F.coalesce(F.col("_last"), F.lit(0)) + F.col("_flips") - F.col("_flip")) % 2 == 1
-    marked = (
-        known.withColumn("_open_after", F.when(begins_inside, F.col("_inside")).otherwise(F.col("_outside")))
-        .withColumn("_inside", begins_inside)
-        .withColumn("_start", (~F.col("_inside")) & (F.col("text") != ""))
-    )
-    kept = marked.where(F.col("_start") | F.col("_inside"))
-    single = kept.where(F.col("_start") & ~F.col("_open_after")).select("file_name", "line_no", "text")
-    multi_lines = kept.where(~(F.col("_start") & ~F.col("_open_after")))
-    multi_lines = _prefix(
-        multi_lines.withColumn("_s", F.when(F.col("_start"), F.col("line_no"))),
-        "file_name",
-        "line_no",
-        "_s",
-        "_record",
-        "max",
-        inclusive=True,
-    )
-    multi = (
-        multi_lines.where(F.col("_record").isNotNull())
-        .groupBy("file_name", F.col("_record").alias("line_no"))
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
-        .select("file_name", "line_no", F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"))
-    )
-    return single.unionByName(multi)
+    marked = _marked(lines)
+    # What a whole chunk does to the state, from outside and from inside, and so how each one begins.
+    ends = marked.groupBy("file_name", "chunk").agg(F.max(F.struct("line_no", "is_set", "after")).alias("end"))
+    effects = ends.select("file_name", "chunk", F.col("end.after").alias("outside"), (F.col("end.after") != ~F.col("end.is_set")).alias("inside"))
+    before = Window.partitionBy("file_name").orderBy("chunk")
+    begins = _after(effects, ("file_name",), "chunk").select("file_name", "chunk", F.coalesce(F.lag("after").over(before), F.lit(False)).alias("begins_inside"))
+
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    after = F.col("after") != (F.col("begins_inside") & ~F.col("is_set"))
+    known = marked.join(begins, ["file_name", "chunk"]).withColumn("open_after", after)
+    known = known.withColumn("open_before", F.coalesce(F.lag("open_after").over(in_chunk), F.col("begins_inside")))
+    kept = known.withColumn("start", ~F.col("open_before") & (F.col("text") != "")).where("start OR open_before")
+    kept = kept.select("file_name", "chunk", "line_no", "text", "start", "open_after")
+    whole = F.col("start") & ~F.col("open_after")
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    several = _record_of(kept.where(~whole)).groupBy("file_name", F.col("record").alias("line_no")).agg(parts.alias("parts"))
+    joined = several.select("file_name", "line_no", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"))
+    return kept.where(whole).select("file_name", "line_no", "text").unionByName(joined)
 
 
 def bind_by_header(recs: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import random
 from pathlib import Path
 
+from funnelcast.sources import csv_lines
 from funnelcast.sources.csv_lines import read_event_csv_lines, read_events_csv
 from funnelcast.sources.tables import read_table
 
@@ -145,3 +147,49 @@ def test_a_quoted_line_break_joins_lines(spark):
 
 def test_text_after_a_closing_quote_stays_in_the_field(spark):
     assert _parsed(spark, '"u,1"x,t', '"a""b,c"",d"e"f,"g,h" ') == [(2, "u,1x", "t"), (3, 'a"b,c",de"f', "g,h ")]
+
+
+def test_records_do_not_depend_on_chunks(spark, monkeypatch):
+    rng = random.Random(8)
+    made_up = ['a,b', '"x', 'y"', 'y",z', '"p,q",r', '"s""', '', '5" k,l', '"m"n', ',"', '""', '"","t']
+    files = {f"{i}.csv": ["event_id,city", *(rng.choice(made_up) for _ in range(40))] for i in range(12)}
+    lines = lines_frame(spark, files)
+    monkeypatch.setattr(csv_lines, "CHUNK_LINES", 10**6)
+    want = sorted(tuple(r) for r in read_event_csv_lines(lines).collect())
+    # Chunks of every size, down to single lines, give the same records.
+    for size in (1, 3, 7):
+        monkeypatch.setattr(csv_lines, "CHUNK_LINES", size)
+        assert sorted(tuple(r) for r in read_event_csv_lines(lines).collect()) == want
+    expected = []
+    for name, texts in files.items():
+        record, start = None, 0
+        for no, text in enumerate(texts, 1):
+            if record is None:
+                if text == "":
+                    continue
+                record, start = text, no
+            else:
+                record += "\n" + text
+            if closed(record):
+                expected.append((name, start))
+                record = None
+        if record is not None:
+            expected.append((name, start))
+    assert [(r[0], r[1]) for r in want] == sorted(x for x in expected if x[1] > 1)
+
+
+def closed(record):
+    """Whether no quoted field is open at the end of a record, read character by character."""
+    inside, at_start, i = False, True, 0
+    while i < len(record):
+        c = record[i]
+        if inside:
+            if c == '"' and record[i + 1 : i + 2] == '"':
+                i += 1
+            elif c == '"':
+                inside = False
+        elif c == '"' and at_start:
+            inside = True
+        at_start = not inside and c == ","
+        i += 1
+    return not inside
