@@ -65,14 +65,14 @@ def load_audit(spark: SparkSession, source: DataFrame, raw_table_path: str, run_
     return row
 
 
-def write_all(spark: SparkSession, d: Derived, dest: str) -> DataFrame:
+def write_all(spark: SparkSession, d: Derived, dest: str, ready: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the twenty tables of ``d`` to ``dest`` and return their row counts.
 
-    Levels are written in order; within a level the tables are submitted as
+    Tables in ``ready`` are stored already and only read.  Levels are written in order; within a level the tables are submitted as
     concurrent Spark jobs.  Every written table is read back and used by the
     later levels, which both cuts lineage and avoids recomputing it.
     """
-    stored: dict[str, DataFrame] = {"stg_events": d.stg_events}
+    stored: dict[str, DataFrame] = {"stg_events": d.stg_events, **(ready or {})}
 
     def write(name: str, df: DataFrame) -> tuple[str, DataFrame]:
         marts.write_mart(df, dest, name)
@@ -81,8 +81,14 @@ def write_all(spark: SparkSession, d: Derived, dest: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
         for level in LEVELS:
             current = d.with_stored(stored)
-            stored.update(pool.map(lambda n: write(n, getattr(current, n)), level))
-        counts = dict(pool.map(lambda n: (n, stored[n].count()), MART_TABLES))
+            stored.update(pool.map(lambda n: write(n, getattr(current, n)), [n for n in level if n not in stored]))
+    return row_counts(spark, stored)
+
+
+def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each of the twenty tables."""
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        counts = dict(pool.map(lambda n: (n, tables[n].count()), MART_TABLES))
     return spark.createDataFrame([(n, counts[n]) for n in MART_TABLES], "table_name string, rows bigint")
 
 

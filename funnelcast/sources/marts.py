@@ -1,9 +1,10 @@
 """Stored tables: writing derived tables, reading them back, and the run log.
 
 A *mart folder* holds one Parquet dataset per derived table, named after the
-table.  Writes replace a table in full, so rerunning a build is idempotent;
-the staged event log is partitioned by ``event_month`` so that readers of a
-month range prune files.  The run log is the only append-only table.
+table.  A build replaces tables in full, so rerunning it is idempotent; a refresh
+replaces only the parts of per-user tables whose users have new events.  The
+staged event log is partitioned by ``event_month`` so that readers of a month
+range prune files.  The run log is the only append-only table.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.operators.staging import STAGED_SCHEMA
@@ -23,6 +24,9 @@ PARTITIONS = {"stg_events": ("event_month",)}
 # Declared schemas of stored tables whose partition values must not be type-inferred.
 SCHEMAS = {"stg_events": STAGED_SCHEMA}
 
+# Partition column of per-user tables that are refreshed part by part; readers of a table don't see it.
+USER_PART = "user_part"
+
 
 class MartNotBuilt(LookupError):
     """Raised when a stored table is read before any build has written it."""
@@ -43,6 +47,23 @@ def write_mart(df: DataFrame, dest: str, name: str) -> str:
     return path
 
 
+def user_part(parts: int) -> Column:
+    """Which of ``parts`` parts of the per-user tables a user's rows lie in."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int")
+
+
+def replace_user_parts(df: DataFrame, dest: str, name: str, parts: int, whole: bool = False) -> str:
+    """Put ``df`` in place of the parts of table ``name`` that its users lie in, or with ``whole`` of the entire table.
+
+    ``df`` must hold all rows of each part that it has users of.  Spark writes
+    the new files first and then swaps the folders of these parts alone.
+    """
+    path = mart_path(dest, name)
+    writer = df.withColumn(USER_PART, user_part(parts)).hint("rebalance", F.col(USER_PART)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(USER_PART).parquet(path)
+    return path
+
+
 def write_marts(tables: dict[str, DataFrame], dest: str) -> dict[str, str]:
     """Write several tables to the mart folder, each replacing its earlier content."""
     return {name: write_mart(df, dest, name) for name, df in tables.items()}
@@ -68,6 +89,7 @@ def read_mart(spark: SparkSession, dest: str, name: str, view: bool = True) -> D
     df = reader.parquet(path)
     if name in SCHEMAS:
         df = df.select(*SCHEMAS[name].fieldNames())
+    df = df.drop(USER_PART)
     if view:
         df.createOrReplaceTempView(name)
     return df

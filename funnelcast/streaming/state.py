@@ -1,21 +1,14 @@
-"""State that the incremental refresh keeps across micro-batches.
+"""Tables that the incremental refresh adds to across micro-batches.
 
 Structured Streaming tracks which input files have been read (the source log
 in the checkpoint) and replays a micro-batch with the same id after a
-failure.  The state the analyses need beyond that lives in Parquet tables
-under a state folder, written so that a replayed batch reproduces exactly
-what it wrote the first time:
-
-* A *versioned* table is rewritten as a whole by each batch into
-  ``v=<batch_id>``, computed only from the newest version older than that
-  batch.  Replaying batch ``n`` therefore recomputes version ``n`` from
-  version ``n-1`` and overwrites it; no count is applied twice.
-* An *appended* table gets one folder per batch, ``batch=<batch_id>``,
-  overwritten on replay.  Readers aggregate over the batches they need.
-
-Per-user partial aggregates are mergeable (min, max, sums), so merging a
-batch into the stored per-user table is a union followed by a grouped
-aggregate on the user key.
+failure.  What the analyses need beyond that lies in Parquet tables with one
+folder per batch, ``batch=<batch_id>``.  A batch writes its own folder only, and
+a replayed one overwrites it, so no count is applied twice.
+
+Per-user aggregates are mergeable (min, max, sums): a batch stores one row for
+each user that it has events of, and a user's totals are a grouped aggregate
+over the user's rows of all batches.
 """
 
 from __future__ import annotations
@@ -53,34 +46,6 @@ def numbered_children(spark: SparkSession, root: str, prefix: str, mark: str = "
     return sorted(out)
 
 
-class VersionedTable:
-    """A table rewritten in full by each batch, one version per batch id."""
-
-    def __init__(self, spark: SparkSession, root: str, schema=None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def versions(self) -> list[int]:
-        return numbered_children(self.spark, self.root, "v")
-
-    def latest_id(self, before: int | None = None) -> int | None:
-        ids = [v for v in self.versions() if before is None or v < before]
-        return ids[-1] if ids else None
-
-    def read(self, version: int) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
-        return reader.parquet(f"{self.root}/v={version}")
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        v = self.latest_id(before)
-        return None if v is None else self.read(v)
-
-    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        return self.read(batch_id)
-
-
 class AppendedTable:
     """A table that each batch adds one folder of rows to."""
 
@@ -119,11 +84,10 @@ def user_partials(ev: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFra
     return group_with_text_minima(ev, "user_id", DIMENSIONS, _user_parts(steps))
 
 
-def merge_user_partials(stored: DataFrame | None, batch: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Merge a batch's per-user aggregates into the stored per-user table by user id."""
-    both = batch if stored is None else stored.unionByName(batch)
+def merge_user_partials(partials: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """One row per user from the aggregates of any number of batches."""
     merged = [(name, merge(name), merge) for name, _, merge in _user_parts(steps)]
-    return group_with_text_minima(both, "user_id", DIMENSIONS, merged)
+    return group_with_text_minima(partials, "user_id", DIMENSIONS, merged)
 
 
 def week_user_flags(ev: DataFrame, a: str = "job_search", b: str = "job_apply") -> DataFrame:

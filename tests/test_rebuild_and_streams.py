@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from conftest import assert_same, rows_of
 from funnelcast.operators import staging
 from funnelcast.plans import incremental, jobs, rebuild, reference_sql
+from funnelcast.plans.derived import MART_TABLES
 from funnelcast.sources import marts
 from funnelcast.sources.tables import RAW_EVENTS_SCHEMA, read_raw_events, read_table
 from funnelcast.streaming import jobs as streams
 from funnelcast.streaming.published import KEPT
-from funnelcast.streaming.state import VersionedTable
 
 
 def landed(spark, tables_dir: str, landing: str, pieces: int):
@@ -119,10 +119,48 @@ def test_replayed_batch_is_not_counted_twice(spark, sf0001, scratch):
     raw = read_raw_events(spark, sf0001)
     state = incremental.RefreshState(spark, f"{scratch}/state", f"{scratch}/marts")
     state.on_batch(raw, 0)
-    first = rows_of(state.users.read(0))
+    first = rows_of(state.users.read())
     state.on_batch(raw, 0)
-    assert rows_of(state.users.read(0)) == first
-    assert VersionedTable(spark, f"{scratch}/state/users").versions() == [0]
+    assert rows_of(state.users.read()) == first
+    assert state.users.batches() == [0]
+
+
+def test_refresh_replaces_only_the_parts_of_users_with_new_events(spark, sf0001, scratch, monkeypatch):
+    def files(table: str) -> dict[str, set[str]]:
+        root = f"{scratch}/marts/{table}"
+        return {part: set(os.listdir(f"{root}/{part}")) for part in os.listdir(root) if part.startswith("user_part=")}
+
+    def refresh():
+        return incremental.incremental_refresh(spark, f"{scratch}/landing", f"{scratch}/marts", log, f"{scratch}/state", parts=4)
+
+    log = copy_run_log(spark, sf0001, f"{scratch}/run_log")
+    raw = read_raw_events(spark, sf0001)
+    raw.coalesce(1).write.parquet(f"{scratch}/landing")
+    refresh()
+    tables = ("_user_state", *incremental.OWN_HISTORY)
+    before = {t: files(t) for t in tables}
+    # A made-up application, long after all other events, of one user.
+    user = raw.where("event_type = 'job_apply'").agg(F.min(F.trim("user_id"))).first()[0]
+    spark.createDataFrame([("new", user, "job_apply", "2024-07-01 10:00:00", "mobile", "x", "email")], RAW_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    replace = marts.replace_user_parts
+
+    def stopped(df, dest, name, *rest, **more):
+        if name == "cohort_activity":
+            raise KeyboardInterrupt
+        return replace(df, dest, name, *rest, **more)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(marts, "replace_user_parts", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            refresh()
+    counts = refresh()
+    for t in tables:
+        after = files(t)
+        assert len([part for part in after if after[part] != before[t][part]]) == 1, t
+    full = rebuild.full_rebuild(spark, spark.read.schema(RAW_EVENTS_SCHEMA).parquet(f"{scratch}/landing"), f"{scratch}/full", log)
+    assert rows_of(counts) == rows_of(full)
+    for name in MART_TABLES:
+        assert rows_of(marts.read_mart(spark, f"{scratch}/marts", name)) == rows_of(marts.read_mart(spark, f"{scratch}/full", name)), name
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, sf0001, scratch):
