@@ -26,6 +26,19 @@ def derived(spark: SparkSession, tables_dir: str) -> Derived:
     return Derived.from_raw(read_raw_events(spark, tables_dir), DEFAULT)
 
 
+def _kept(spark: SparkSession, tables_dir: str, *tables: str) -> Derived:
+    """Derived tables of which some are computed first and kept, so that what is built on them doesn't read the log again."""
+    d = derived(spark, tables_dir)
+    for name in tables:
+        d = d.with_stored({name: stored(getattr(d, name))})
+    return d
+
+
+def _by_user(spark: SparkSession, tables_dir: str) -> Derived:
+    """Derived tables for results that need both the users and the latest event time, from one pass over the log."""
+    return _kept(spark, tables_dir, "user_activity")
+
+
 # Staging ---------------------------------------------------------------------
 
 
@@ -127,11 +140,11 @@ def dropout_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return derived(spark, tables_dir).user_summary
+    return _by_user(spark, tables_dir).user_summary
 
 
 def segment_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.segment_comparison(derived(spark, tables_dir).user_summary)
+    return users.segment_comparison(_by_user(spark, tables_dir).user_summary)
 
 
 def engagement_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +160,7 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whom to address in activation, re-onboarding and re-engagement campaigns, and what they are worth."""
-    return outreach.campaign_audiences(derived(spark, tables_dir).user_summary)
+    return outreach.campaign_audiences(_by_user(spark, tables_dir).user_summary)
 
 
 def recruiter_nudges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,11 +177,11 @@ def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return derived(spark, tables_dir).kpi_summary
+    return _by_user(spark, tables_dir).kpi_summary
 
 
 def health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return derived(spark, tables_dir).health
+    return _by_user(spark, tables_dir).health
 
 
 def health_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +190,7 @@ def health_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aarrr_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return derived(spark, tables_dir).aarrr_summary
+    return _by_user(spark, tables_dir).aarrr_summary
 
 
 def north_star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,15 +209,15 @@ def approx_north_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ghosting_churn_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return derived(spark, tables_dir).ghosting_churn_matrix
+    return _by_user(spark, tables_dir).ghosting_churn_matrix
 
 
 def churn_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.churn_uplift(derived(spark, tables_dir).ghosting_churn_matrix)
+    return churn.churn_uplift(_by_user(spark, tables_dir).ghosting_churn_matrix)
 
 
 def churn_pathway(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = derived(spark, tables_dir)
+    d = _by_user(spark, tables_dir)
     return churn.churn_pathway(d.user_summary)
 
 
@@ -216,7 +229,7 @@ def response_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ltv_proxy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return derived(spark, tables_dir).ltv_proxy
+    return _by_user(spark, tables_dir).ltv_proxy
 
 
 def ltv_cac_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +237,7 @@ def ltv_cac_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ltv.revenue_at_risk(derived(spark, tables_dir).ltv_proxy)
+    return ltv.revenue_at_risk(_by_user(spark, tables_dir).ltv_proxy)
 
 
 def ltv_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,32 +305,24 @@ def run_history(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 # Page jobs -------------------------------------------------------------------
 
 
-def _kept(spark: SparkSession, tables_dir: str, *tables: str) -> Derived:
-    """Derived tables of which some are computed first and kept, so that a report's sections don't each read the log."""
-    d = derived(spark, tables_dir)
-    for name in tables:
-        d = d.with_stored({name: stored(getattr(d, name))})
-    return d
-
-
 def funnel_report(spark: SparkSession, tables_dir: str, device: str | None = None, source: str | None = None) -> DataFrame:
     return reports.funnel_report(_kept(spark, tables_dir, "funnel_base"), device, source)
 
 
 def cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cohort_report(_kept(spark, tables_dir, "cohort_activity", "cohort_retention", "user_summary"))
+    return reports.cohort_report(_kept(spark, tables_dir, "cohort_activity", "cohort_retention", "user_activity"))
 
 
 def ghosting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ghosting_report(_kept(spark, tables_dir, "user_summary"))
+    return reports.ghosting_report(_by_user(spark, tables_dir))
 
 
 def ltv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ltv_report(_kept(spark, tables_dir, "user_summary"))
+    return reports.ltv_report(_by_user(spark, tables_dir))
 
 
 def overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overview_report(_kept(spark, tables_dir, "user_summary", "north_star_metric"))
+    return reports.overview_report(_kept(spark, tables_dir, "user_activity", "north_star_metric"))
 
 
 # Loading ---------------------------------------------------------------------
@@ -358,7 +363,7 @@ def account_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Between which bounds do the headline KPIs lie?"""
-    users_ = stored(derived(spark, tables_dir).user_summary)
+    users_ = stored(_by_user(spark, tables_dir).user_summary)
     return confidence.kpi_confidence(users_, DEFAULT.users, DEFAULT.health)
 
 
@@ -376,7 +381,7 @@ def city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What do users do before they apply, or before they leave without applying?"""
-    d = derived(spark, tables_dir)
+    d = _by_user(spark, tables_dir)
     return paths.frequent_paths(d.stg_events, d.user_summary)
 
 

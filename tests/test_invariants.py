@@ -180,8 +180,19 @@ def test_filter_choices_read_the_log_once(spark, sf001, monkeypatch):
     assert "FileScan parquet " not in _plan(result)
 
 
+@pytest.mark.parametrize("name", ["user_summary", "kpi_summary", "ghosting_report", "ltv_report"])
+def test_users_and_latest_time_come_from_one_pass_over_the_log(spark, sf0001, monkeypatch, name):
+    plans = []
+    store = jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df: plans.append(_plan(df)) or store(df))
+    result = getattr(jobs, name)(spark, sf0001)
+    assert [p.count("FileScan parquet ") for p in plans] == [1]
+    assert _sort_aggregates_over_raw_rows(plans[0]) == 0
+    assert "FileScan parquet " not in _plan(result)
+
+
 def test_latest_time_is_computed_once(spark, sf001):
-    assert _plan(jobs.user_summary(spark, sf001)).count("Subquery subquery") == 1
+    assert len(re.findall(r"(?m)^[\s:]*\+- Subquery subquery", _plan(jobs.user_summary(spark, sf001)))) == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
