@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelcast.llm import queries
@@ -168,7 +169,18 @@ def test_packed_sequences(spark, odd, texts, tokenizer):
     assert max(filled) <= 1024 and sum(filled) >= 0.97 * 1024 * len(filled)
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf001"])
+@pytest.fixture
+def near_copied(spark, sf001, tmp_path) -> str:
+    """The given embeddings with exact and near copies of some, which are made up for the test, as the tables hold none."""
+    given = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    moved = F.transform("embedding", lambda x, i: (x + 0.015 * F.sin(i * F.col("vec_id"))).cast("float"))
+    near = given.where("vec_id % 3 = 0").select((F.col("vec_id") + 100_000).alias("vec_id"), moved.alias("embedding"), "label")
+    exact = given.where("vec_id % 5 = 0").select((F.col("vec_id") + 200_000).alias("vec_id"), "embedding", "label")
+    given.select(*near.columns).union(near).union(exact).write.parquet(f"{tmp_path}/embeddings.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("scale", ["odd", "near_copied"])
 def test_similar_embeddings(spark, request, scale):
     folder = request.getfixturevalue(scale)
     rows = [(r.vec_id, r.label, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]

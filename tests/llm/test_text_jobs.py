@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelcast.llm import bpe, embeddings, exact_dedup, fuse_filter, language, lines, near_dedup, packing, recurring, resampling, substrings, url_filter
+from funnelcast.llm import bpe, embeddings, exact_dedup, fuse_filter, language, lines, near_dedup, packing, recurring, resampling, small_world, substrings, url_filter
 
 BLANK = re.compile(r"[\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, digest string, block int"  # two names that operators use themselves
@@ -204,6 +204,31 @@ def test_no_copy_is_missed_among_many_unrelated_embeddings(spark):
     assert {i: (r.n_links, r.component_id) for i, r in got.items()} == {i: (int(i % 6000 < 300), i % 6000) for i in range(6300)}
 
 
+def test_graph_finds_neighbours_in_crowded_and_lonely_places():
+    rng = np.random.default_rng(7)
+    lonely = rng.normal(size=(4000, 32))
+    crowd = rng.normal(size=(1, 32)) + rng.normal(size=(2000, 32)) * 0.05  # near copies of one vector, a third of all
+    family = np.repeat(rng.normal(size=(50, 32)), 20, axis=0) + rng.normal(size=(1000, 32)) * 0.1
+    shard = embeddings.unit(np.concatenate([lonely, crowd, family])).astype(np.float32)
+    graph = small_world.Graph(shard)
+    width = embeddings.audited_width(shard, graph, 0.98)
+    assert width <= embeddings.WIDEST
+    found, _ = embeddings.neighbours(shard, shard, graph, 0.98, width)
+    for part in (slice(0, 4000), slice(4000, 6000), slice(6000, 7000)):
+        true = [np.flatnonzero(row >= 0.98) for row in shard[part] @ shard.T]
+        assert np.mean([len(np.intersect1d(a, b)) / len(b) for a, b in zip(found[part], true, strict=True)]) >= 0.99
+
+
+def test_shard_whose_graph_finds_too_little_is_scanned():
+    shard = embeddings.unit(np.random.default_rng(2).normal(size=(1000, 16))).astype(np.float32)
+    graph = small_world.Graph(shard)
+    graph.layers = [(begin * 0, links) for begin, links in graph.layers]  # a graph without links
+    width = embeddings.audited_width(shard, graph, 0.98)
+    assert width == 1000
+    found, scanned = embeddings.neighbours(shard, shard, graph, 0.98, width)
+    assert len(scanned) == 1000 and all(i in near for i, near in enumerate(found))
+
+
 def test_language(spark):
     train = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 5)]
     model = language.learn(spark.createDataFrame(train, "doc_id long, text string, lang string"))
