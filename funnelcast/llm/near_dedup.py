@@ -62,15 +62,26 @@ def _root(parent: list[int], i: int) -> int:
     return i
 
 
+def _cells(first: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where the cells of these rows stand, if row ``r`` has those from ``first[r]`` to before ``first[r + 1]``."""
+    start, width = first[rows], first[rows + 1] - first[rows]
+    return np.repeat(start - (np.cumsum(width) - width), width) + np.arange(int(width.sum()))
+
+
 def linked(sets: list[np.ndarray], percent: int) -> list[int]:
     """Partition sets of ascending hashes so that linked ones are together; gives each set's first companion.
 
     Two sets are linked if ``100 * intersection >= percent * union``.
     """
     size = np.array([len(s) for s in sets])
-    _, token = np.unique(np.concatenate(sets), return_inverse=True)
-    tokens = np.split(token, np.cumsum(size)[:-1])
-    marked = np.zeros(int(token.max()) + 1, dtype=bool)
+    _, token, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(often), dtype=np.int64)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(often))
+    tokens = [np.sort(t) for t in np.split(rank[token], np.cumsum(size)[:-1])]  # the rarest first
+    # Linked sets have one of their rarest tokens in common.
+    rarest = [t[: n - -(-percent * n // 100) + 1] for t, n in zip(tokens, size.tolist(), strict=True)]
+    every_token = np.arange(len(rank) + 1)
+    marked = np.zeros(len(rank), dtype=bool)
     parent = list(range(len(sets)))
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
@@ -81,26 +92,32 @@ def linked(sets: list[np.ndarray], percent: int) -> list[int]:
         marked[tokens[one]] = False
         return 100 * both >= percent * (size[one] + size[others] - both)
 
+    holder = np.repeat(np.arange(len(sets)), [len(t) for t in rarest])
+    token = np.concatenate(rarest)
+    order = np.argsort(token, kind="stable")
+    holder, first = holder[order], np.searchsorted(token[order], every_token)
     groups: list[np.ndarray] = []
-    left = np.arange(len(sets))
-    while len(left):
-        close = similar(left[0], left)
-        close[0] = True
-        groups.append(left[close])
-        for i in groups[-1].tolist():
-            parent[i] = int(left[0])
-        left = left[~close]
+    group = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        if group[i] < 0:
+            near = holder[_cells(first, rarest[i])]
+            near = np.unique(near[(group[near] < 0) & (near != i)])
+            members = np.append(i, near[similar(i, near)] if len(near) else near)
+            group[members] = len(groups)
+            groups.append(members)
+            for member in members.tolist():
+                parent[member] = i
     if len(groups) == 1:
         return parent
 
     # The matrix: which groups have each token in their union, by token.
     g = len(groups)
     cells = np.unique(np.concatenate([np.concatenate([tokens[i] for i in members]) * g + k for k, members in enumerate(groups)]))
-    column, first = cells % g, np.searchsorted(cells // g, np.arange(len(marked) + 1))
+    column, first = cells % g, np.searchsorted(cells // g, every_token)
     for i in range(len(sets)):
-        start, width = first[tokens[i]], first[tokens[i] + 1] - first[tokens[i]]
-        at = np.repeat(start - (np.cumsum(width) - width), width) + np.arange(int(width.sum()))
-        bound = np.bincount(column[at], minlength=g)
+        if (column[_cells(first, rarest[i])] == group[i]).all():
+            continue
+        bound = np.bincount(column[_cells(first, tokens[i])], minlength=g)
         for k in np.flatnonzero(100 * bound >= percent * size[i]).tolist():
             mine, other = _root(parent, i), _root(parent, int(groups[k][0]))
             if mine != other and similar(i, groups[k]).any():

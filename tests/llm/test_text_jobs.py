@@ -204,6 +204,27 @@ def test_no_copy_is_missed_among_many_unrelated_embeddings(spark):
     assert {i: (r.n_links, r.component_id) for i, r in got.items()} == {i: (int(i % 6000 < 300), i % 6000) for i in range(6300)}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_sets_are_linked_as_when_all_are_compared(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(30):
+        families = [rng.integers(0, 300, rng.integers(1, 40)) for _ in range(6)]
+        sets = []
+        for _ in range(60):
+            one = rng.permutation(families[rng.integers(6)])
+            changed = rng.integers(0, len(one) // 4 + 2)
+            one[:changed] = rng.integers(0, 300, len(one[:changed]))
+            sets.append(np.unique(one).astype(np.uint64))
+        group = list(range(60))
+        for a in range(60):
+            for b in range(a):
+                both = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                    old, new = sorted((group[a], group[b]), reverse=True)
+                    group = [new if g == old else g for g in group]
+        assert near_dedup.linked(sets, percent) == group
+
+
 def test_graph_finds_neighbours_in_crowded_and_lonely_places():
     rng = np.random.default_rng(7)
     lonely = rng.normal(size=(4000, 32))
