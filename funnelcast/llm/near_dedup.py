@@ -3,6 +3,8 @@
 Most documents can't have a partner: too few of their word sequences stand in
 any other document.  The rest are reduced to distinct sets and split into
 candidate groups by their rarest sequences, so that similar sets always meet.
+Sets that share a rare sequence but differ too much in size, or have too few
+sequences left after it, can't be similar and don't hold a group together.
 Within a group, a token-group matrix does the join: sets are partitioned around
 leaders, the matrix says which sequences occur in the union of which
 partition, and its sums bound how much a set can share with any member.  Only
@@ -16,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.llm import recurring
@@ -27,7 +29,7 @@ from funnelcast.session import fresh_dir, stored
 #: Sequences that one task compares at a time, about; larger groups are split into parts and compared two parts at a time.
 TASK = 4_000_000
 COUNTS = (np.uint32, np.uint16)
-SETS = "doc_id long, n_shingles long, digest binary, shingles binary, rare array<long>"
+SETS = "doc_id long, n_shingles long, digest binary, shingles binary, rare array<long>, reach array<long>"
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,11 +122,25 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("component_id", "part", "id", "shingles").groupBy("component_id", "part").applyInArrow(run, "a long, b long")
 
 
+def candidate_groups(sets: DataFrame) -> DataFrame:
+    """Groups that hold all links: ``id``, ``component_id``.  ``sets`` has ``id``, ``n``, ``rare`` and ``reach``.
+
+    ``reach`` is the size up to which another set can be similar if the
+    sequence is the first that both have.  Of two similar sets, the smaller one
+    reaches beyond its own size.  So by ascending size, each set is tied to the one
+    of farthest reach before it, if it lies within that; a set that only reaches
+    smaller ones takes the place of its reach.  This holds together all sets within
+    reach of each other, with one row per set and sequence.
+    """
+    rare = sets.select("id", "n", F.inline(F.arrays_zip("rare", "reach"))).withColumn("late", F.col("reach") < F.col("n"))
+    before = Window.partitionBy("rare").orderBy(F.least("n", "reach"), "late", "id").rowsBetween(Window.unboundedPreceding, -1)
+    tied = rare.withColumn("to", F.max(F.when(~F.col("late"), F.struct("reach", "id"))).over(before)).where("n <= to.reach")
+    return components(tied.select(F.col("id").alias("a"), F.col("to.id").alias("b")))
+
+
 def _joined(sets: DataFrame, percent: int) -> DataFrame:
-    """Components of the linked sets: ``id``, ``component_id``.  ``sets`` has ``id``, ``n``, ``shingles`` and ``rare``."""
-    rare = sets.select("id", F.explode("rare").alias("token"))
-    first = rare.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    candidates = components(rare.join(first, "token").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    """Components of the linked sets: ``id``, ``component_id``.  ``sets`` has ``id``, ``n``, ``shingles``, ``rare`` and ``reach``."""
+    candidates = candidate_groups(sets)
     sized = candidates.join(sets.select("id", "n"), "id")
     weight = sized.groupBy("component_id").agg(F.sum("n").alias("total")).select("component_id", F.when(F.col("total") <= TASK, 1).otherwise(_parts("total")).alias("parts"))
     dealt = candidates.join(weight, "component_id").join(sets.select("id", "n", "shingles"), "id")
@@ -194,7 +210,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         shared = np.concatenate([[0], np.cumsum(frequency > 1)])[bounds]
         size, shared = np.diff(bounds), np.diff(shared)
         needed = -(-percent * size // 100)
-        digest, kept, rare = [None] * len(size), [None] * len(size), [None] * len(size)
+        digest, kept, rare, reach = ([None] * len(size) for _ in range(4))
         seen = set()
         for i in np.flatnonzero((size > 0) & (shared >= needed)).tolist():
             own, often = hashes[bounds[i] : bounds[i + 1]], frequency[bounds[i] : bounds[i + 1]]
@@ -205,9 +221,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             kept[i] = own.tobytes()
             # Similar sets share one of their first sequences in any common order; the rarest come first here.
             order = np.lexsort((own, often))[: size[i] - needed[i] + 1]
-            rare[i] = own[order[often[order] > 1]].view(np.int64)
-        columns = [table["doc_id"], pa.array(size, pa.int64()), pa.array(digest, pa.binary()), pa.array(kept, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
-        return pa.table(dict(zip(("doc_id", "n_shingles", "digest", "shingles", "rare"), columns, strict=True)))
+            at = np.flatnonzero(often[order] > 1)
+            rare[i] = own[order[at]].view(np.int64)
+            # Two similar sets share percent / (100 + percent) of their summed sizes, all from their first common sequence on.
+            reach[i] = np.minimum((100 + percent) * (size[i] - at) // percent - size[i], 100 * size[i] // percent)
+        columns = [table["doc_id"], pa.array(size, pa.int64()), pa.array(digest, pa.binary()), pa.array(kept, pa.binary()), pa.array(rare, pa.list_(pa.int64())), pa.array(reach, pa.list_(pa.int64()))]
+        return pa.table(dict(zip(("doc_id", "n_shingles", "digest", "shingles", "rare", "reach"), columns, strict=True)))
 
     by_block = blocked.groupBy("block")
     # Counts stop at 65,535, as in a single block.
@@ -219,7 +238,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Of equal sets only the first goes on.
     whole = found.where("shingles is not null")
     first = whole.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    distinct = whole.join(first, (whole["doc_id"] == first["id"]) & (whole["digest"] == first["digest"])).select("id", F.col("n_shingles").alias("n"), "shingles", "rare")
+    distinct = whole.join(first, (whole["doc_id"] == first["id"]) & (whole["digest"] == first["digest"])).select("id", F.col("n_shingles").alias("n"), "shingles", "rare", "reach")
     joined = _joined(distinct, percent)
     places = first.join(joined, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return found.select("doc_id", "n_shingles", "digest").join(places, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -146,6 +147,25 @@ def test_no_task_compares_more_than_its_share_of_a_group(spark, monkeypatch):
     assert max(held) < 2 * near_dedup.TASK < sum(r.n_shingles for r in got.values()) / 3
 
 
+def test_candidate_groups_hold_all_pairs_within_reach_and_no_others(spark):
+    """The sets are made up: each has a size, and sequences with the size that they reach."""
+    rng = random.Random(8)
+    sets = []
+    for i in range(150):
+        n = rng.randrange(20, 200)
+        rare = rng.sample(range(60), 2)
+        sets.append((i, n, rare, [n + rng.randrange(-n // 20, n // 10) for _ in rare]))
+    parent = list(range(len(sets)))
+    for a, n, rare, reach in sets:
+        for b, m, others, far in sets:
+            if any(t == u and m <= x and n <= y for t, x in zip(rare, reach, strict=True) for u, y in zip(others, far, strict=True)):
+                old, new = sorted((parent[a], parent[b]), reverse=True)
+                parent = [new if p == old else p for p in parent]
+    found = near_dedup.candidate_groups(spark.createDataFrame(sets, "id long, n long, rare array<long>, reach array<long>")).collect()
+    assert {r.id: r.component_id for r in found} == {i: p for i, p in enumerate(parent) if parent.count(p) > 1}
+    assert len(set(parent)) > 20
+
+
 def test_tokens_are_those_of_the_tokenizers_library(docs, texts):
     source = bpe.tokenizer_json()
     known = Tokenizer.from_str(source)
