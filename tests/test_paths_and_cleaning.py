@@ -6,6 +6,7 @@ All event logs here are made up for the tests.
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -67,6 +68,18 @@ def test_frequent_paths(spark):
     assert paths.frequent_paths(log.where("false"), users.user_summary(log.where("false"))).count() == 0
 
 
+def test_paths_leave_no_rows_per_user_behind(spark, scratch, monkeypatch):
+    """Each length is deleted once the next is stored, and what stays has one row per path or moment."""
+    kept, store = [], paths.stored
+    monkeypatch.setattr(paths, "fresh_dir", lambda *_: f"{scratch}/paths")
+    monkeypatch.setattr(paths, "stored", lambda df: kept.append(store(df)) or kept[-1])
+    kinds = ["job_view", "job_search", "signup", "job_save"]
+    log = staged(spark, [(f"u{i}", k, START + timedelta(hours=h), "m", "s") for i in range(40) for h, k in enumerate([*kinds, "job_apply"])])
+    assert paths.frequent_paths(log, users.user_summary(log)).count() == 11
+    assert not [f for _, _, files in os.walk(f"{scratch}/paths") for f in files]
+    assert max(df.count() for df in kept) <= 40 * len(kinds)
+
+
 def test_ghosting_effect(spark):
     rng = random.Random(4)
     events = [("end", "job_view", START + timedelta(days=80), "m", "s")]
